@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adscope.plans import universe, usage
+from adscope.plans import campaigns, lift, universe, usage
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +31,26 @@ def reports() -> dict[str, Job]:
         "app_daily_usage": usage.app_daily_usage,
         "top_apps_by_devices": usage.top_apps_by_devices,
         "session_length_histogram": usage.session_length_histogram,
+        "resolve_requests": campaigns.resolve_requests,
+        "ticket_parse_failures": campaigns.ticket_parse_failures,
+        "order_details_for_requests": campaigns.order_details_for_requests,
+        "order_first_revision": campaigns.order_first_revision,
+        "order_revision_history": campaigns.order_revision_history,
+        "campaign_rates": campaigns.campaign_rates,
+        "campaign_flights": campaigns.campaign_flights,
+        "delivered_creatives": campaigns.delivered_creatives,
+        "campaign_ids_for_request": campaigns.campaign_ids_for_request,
+        "campaign_metadata_report": campaigns.campaign_metadata_report,
+        "exposures_in_universe": lift.exposures_in_universe,
+        "audience_counts": lift.audience_counts,
+        "campaign_lift_report": lift.campaign_lift_report,
+        "lift_by_flight": lift.lift_by_flight,
+        "lift_by_creative": lift.lift_by_creative,
+        "exposed_app_minutes": lift.exposed_app_minutes,
+        "lookback_qualifier": lift.lookback_qualifier,
+        "qualified_universe_v2": lift.qualified_universe_v2,
+        "request_reach_in_universe": lift.request_reach_in_universe,
+        "request_lift_report": lift.request_lift_report,
     }
 
 
@@ -47,4 +67,22 @@ REFERENCE_SQL: dict[str, str] = {
     "app_daily_usage": usage.APP_DAILY_USAGE_SQL,
     "top_apps_by_devices": usage.TOP_APPS_BY_DEVICES_SQL,
     "session_length_histogram": usage.SESSION_LENGTH_HISTOGRAM_SQL,
+    "resolve_requests": campaigns.RESOLVE_REQUESTS_SQL,
+    "ticket_parse_failures": campaigns.TICKET_PARSE_FAILURES_SQL,
+    "order_details_for_requests": campaigns.ORDER_DETAILS_FOR_REQUESTS_SQL,
+    "order_first_revision": campaigns.ORDER_FIRST_REVISION_SQL,
+    "order_revision_history": campaigns.ORDER_REVISION_HISTORY_SQL,
+    "campaign_rates": campaigns.CAMPAIGN_RATES_SQL,
+    "campaign_flights": campaigns.CAMPAIGN_FLIGHTS_SQL,
+    "delivered_creatives": campaigns.DELIVERED_CREATIVES_SQL,
+    "campaign_ids_for_request": campaigns.CAMPAIGN_IDS_FOR_REQUEST_SQL,
+    "campaign_metadata_report": campaigns.CAMPAIGN_METADATA_REPORT_SQL,
+    "exposures_in_universe": lift.EXPOSURES_IN_UNIVERSE_SQL,
+    "audience_counts": lift.AUDIENCE_COUNTS_SQL,
+    "campaign_lift_report": lift.CAMPAIGN_LIFT_REPORT_SQL,
+    "lift_by_flight": lift.LIFT_BY_FLIGHT_SQL,
+    "lift_by_creative": lift.LIFT_BY_CREATIVE_SQL,
+    "lookback_qualifier": lift.LOOKBACK_QUALIFIER_SQL,
+    "qualified_universe_v2": lift.QUALIFIED_UNIVERSE_V2_SQL,
+    "request_reach_in_universe": lift.REQUEST_REACH_IN_UNIVERSE_SQL,
 }
