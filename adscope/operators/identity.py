@@ -42,37 +42,38 @@ def identity_map_quality(id_map: DataFrame) -> DataFrame:
     step holds more than one row per distinct key.
     """
     m = id_map.select(*MAP_COLUMNS)
-    base = m.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("hardware_id").isNull()).alias("null_hardware_id"),
-        F.count_if(F.col("ad_id").isNull()).alias("null_ad_id"),
-        F.count_if(F.col("device_id").isNull()).alias("null_device_id"),
-    )
-    distinct_rows = m.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    def scalar(df: DataFrame) -> F.Column:
+        return df.agg(F.count(F.lit(1))).scalar()
+
     multi_hw = (
         m.filter(F.col("ad_id").isNotNull() & F.col("hardware_id").isNotNull())
         .select("ad_id", "hardware_id").distinct()
         .groupBy("ad_id").count().filter(F.col("count") >= 2)
-        .agg(F.count(F.lit(1)).alias("multi_hardware_ad_ids"))
     )
     multi_dev = (
         m.filter(F.col("hardware_token").isNotNull() & F.col("device_id").isNotNull())
         .select("hardware_token", "device_id").distinct()
         .groupBy("hardware_token").count().filter(F.col("count") >= 2)
-        .agg(F.count(F.lit(1)).alias("multi_device_tokens"))
     )
     case_variants = (
         m.filter(F.col("hardware_id").isNotNull())
         .select("hardware_id").distinct()
         .groupBy(F.lower("hardware_id").alias("folded"))
         .count().filter(F.col("count") >= 2)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("case_variant_ids"))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long"))
     )
-    return base.crossJoin(distinct_rows).crossJoin(multi_hw).crossJoin(multi_dev).crossJoin(
-        case_variants
+    return m.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("hardware_id").isNull()).alias("null_hardware_id"),
+        F.count_if(F.col("ad_id").isNull()).alias("null_ad_id"),
+        F.count_if(F.col("device_id").isNull()).alias("null_device_id"),
     ).select(
-        "rows", "distinct_rows", "null_hardware_id", "null_ad_id", "null_device_id",
-        "multi_hardware_ad_ids", "multi_device_tokens", "case_variant_ids",
+        "rows",
+        scalar(m.distinct()).alias("distinct_rows"),
+        "null_hardware_id", "null_ad_id", "null_device_id",
+        scalar(multi_hw).alias("multi_hardware_ad_ids"),
+        scalar(multi_dev).alias("multi_device_tokens"),
+        case_variants.scalar().alias("case_variant_ids"),
     )
 
 

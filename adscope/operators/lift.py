@@ -86,15 +86,14 @@ def audience_counts(
         F.count(F.lit(1)).alias("reach"),
         F.count_if(F.col("is_converter").isNotNull()).alias("exposed_converters"),
     )
-    totals = (
-        universe.filter(F.col("device_id").isNotNull())
-        .agg(F.count_distinct("device_id").alias("total_universe"))
-        .crossJoin(conv.agg(F.count(F.lit(1)).alias("total_converters")))
-    )
-    return groups.join(per_group, by, "left").crossJoin(totals).select(
+    total_universe = universe.filter(F.col("device_id").isNotNull()).agg(
+        F.count_distinct("device_id")
+    ).scalar()
+    total_converters = conv.agg(F.count(F.lit(1))).scalar()
+    return groups.join(per_group, by, "left").select(
         *by,
-        F.col("total_universe").cast("long").alias("total_universe"),
-        F.col("total_converters").cast("long").alias("total_converters"),
+        total_universe.cast("long").alias("total_universe"),
+        total_converters.cast("long").alias("total_converters"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("impressions", "reach", "exposed_converters")],
     )
@@ -133,12 +132,13 @@ def exposed_app_minutes(
         F.count(F.lit(1)).alias("exposed_devices"),
         F.coalesce(F.sum("minutes"), F.lit(0)).alias("exposed_minutes"),
     )
-    totals = (
-        universe.filter(F.col("device_id").isNotNull())
-        .agg(F.count_distinct("device_id").alias("universe_devices"))
-        .crossJoin(minutes.agg(F.coalesce(F.sum("minutes"), F.lit(0)).alias("total_minutes")))
-    )
-    out = groups.join(per_group, by, "left").crossJoin(totals).select(
+    universe_devices = universe.filter(F.col("device_id").isNotNull()).agg(
+        F.count_distinct("device_id")
+    ).scalar()
+    total_minutes = minutes.agg(F.coalesce(F.sum("minutes"), F.lit(0))).scalar()
+    out = groups.join(per_group, by, "left").withColumns(
+        {"universe_devices": universe_devices, "total_minutes": total_minutes}
+    ).select(
         *by,
         F.coalesce("exposed_devices", F.lit(0)).cast("long").alias("exposed_devices"),
         F.coalesce("exposed_minutes", F.lit(0)).cast("long").alias("exposed_minutes"),

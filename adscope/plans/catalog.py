@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adscope.plans import campaigns, lift, universe, usage
+from adscope.plans import campaigns, daily, delivery, lift, monitoring, universe, usage
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +51,35 @@ def reports() -> dict[str, Job]:
         "qualified_universe_v2": lift.qualified_universe_v2,
         "request_reach_in_universe": lift.request_reach_in_universe,
         "request_lift_report": lift.request_lift_report,
+        "daily_reach_frequency": delivery.daily_reach_frequency,
+        "cumulative_reach_by_day": delivery.cumulative_reach_by_day,
+        "frequency_distribution": delivery.frequency_distribution,
+        "frequency_cap_report": delivery.frequency_cap_report,
+        "campaign_audience_overlap": delivery.campaign_audience_overlap,
+        "creative_rotation": delivery.creative_rotation,
+        "seller_mix_by_campaign": delivery.seller_mix_by_campaign,
+        "campaign_pacing": delivery.campaign_pacing,
+        "deliveries_outside_flight": delivery.deliveries_outside_flight,
+        "orphan_deliveries": delivery.orphan_deliveries,
+        "duplicate_delivery_report": delivery.duplicate_delivery_report,
+        "delivery_quality_summary": delivery.delivery_quality_summary,
+        "late_arrival_profile": delivery.late_arrival_profile,
+        "campaign_delivered_cost": delivery.campaign_delivered_cost,
+        "sampled_deliveries": delivery.sampled_deliveries,
+        "approx_reach_by_campaign": delivery.approx_reach_by_campaign,
+        "approx_frequency_quantiles": delivery.approx_frequency_quantiles,
+        "approx_top_apps": delivery.approx_top_apps,
+        "device_activity_summary": delivery.device_activity_summary,
+        "unmapped_token_rate": delivery.unmapped_token_rate,
+        "run_log_trail": monitoring.run_log_trail,
+        "run_durations": monitoring.run_durations,
+        "process_failure_rates": monitoring.process_failure_rates,
+        "task_failure_alerts": monitoring.task_failure_alerts,
+        "webhook_delivery": monitoring.webhook_delivery,
+        "universe_size_by_day": daily.universe_size_by_day,
+        "approx_universe_size": daily.approx_universe_size,
+        "universe_source_overlap": daily.universe_source_overlap,
+        "universe_daily_table": daily.universe_daily_table,
     }
 
 
@@ -85,4 +114,22 @@ REFERENCE_SQL: dict[str, str] = {
     "lookback_qualifier": lift.LOOKBACK_QUALIFIER_SQL,
     "qualified_universe_v2": lift.QUALIFIED_UNIVERSE_V2_SQL,
     "request_reach_in_universe": lift.REQUEST_REACH_IN_UNIVERSE_SQL,
+    "daily_reach_frequency": delivery.DAILY_REACH_FREQUENCY_SQL,
+    "cumulative_reach_by_day": delivery.CUMULATIVE_REACH_BY_DAY_SQL,
+    "frequency_distribution": delivery.FREQUENCY_DISTRIBUTION_SQL,
+    "frequency_cap_report": delivery.FREQUENCY_CAP_REPORT_SQL,
+    "campaign_audience_overlap": delivery.CAMPAIGN_AUDIENCE_OVERLAP_SQL,
+    "creative_rotation": delivery.CREATIVE_ROTATION_SQL,
+    "seller_mix_by_campaign": delivery.SELLER_MIX_BY_CAMPAIGN_SQL,
+    "duplicate_delivery_report": delivery.DUPLICATE_DELIVERY_REPORT_SQL,
+    "delivery_quality_summary": delivery.DELIVERY_QUALITY_SUMMARY_SQL,
+    "orphan_deliveries": delivery.ORPHAN_DELIVERIES_SQL,
+    "campaign_delivered_cost": delivery.CAMPAIGN_DELIVERED_COST_SQL,
+    "late_arrival_profile": delivery.LATE_ARRIVAL_PROFILE_SQL,
+    "run_log_trail": monitoring.RUN_LOG_TRAIL_SQL,
+    "run_durations": monitoring.RUN_DURATIONS_SQL,
+    "task_failure_alerts": monitoring.TASK_FAILURE_ALERTS_SQL,
+    "process_failure_rates": monitoring.PROCESS_FAILURE_RATES_SQL,
+    "universe_size_by_day": daily.UNIVERSE_SIZE_BY_DAY_SQL,
+    "universe_daily_table": daily.UNIVERSE_DAILY_TABLE_SQL,
 }
