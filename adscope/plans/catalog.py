@@ -10,7 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adscope.plans import campaigns, daily, delivery, lift, monitoring, universe, usage
+from adscope.plans import (
+    campaigns, daily, delivery, ingest, lift, monitoring, propensity, universe, usage,
+)
+from adscope.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -80,6 +83,18 @@ def reports() -> dict[str, Job]:
         "approx_universe_size": daily.approx_universe_size,
         "universe_source_overlap": daily.universe_source_overlap,
         "universe_daily_table": daily.universe_daily_table,
+        "ingest_deliveries": ingest.ingest_deliveries,
+        "ingest_sessions": ingest.ingest_sessions,
+        "opportunity_current_state": ingest.opportunity_current_state,
+        "sales_order_dimension_merge": ingest.sales_order_dimension_merge,
+        "delivery_stream_dedup": streaming.delivery_stream_dedup,
+        "stream_hourly_impressions": streaming.stream_hourly_impressions,
+        "stream_campaign_reach": streaming.stream_campaign_reach,
+        "stream_universe_by_day": streaming.stream_universe_by_day,
+        "stream_app_minutes": streaming.stream_app_minutes,
+        "stream_task_alerts": streaming.stream_task_alerts,
+        "conversion_propensity_scores": propensity.conversion_propensity_scores,
+        "propensity_adjusted_lift": propensity.propensity_adjusted_lift,
     }
 
 

@@ -10,7 +10,7 @@ from adscope.operators import identity as I
 from adscope.plans.common import (
     DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, REPORT_COUNTRIES, prepare,
 )
-from adscope.session import table_path
+from adscope.session import source_table_path
 from adscope.sources.tables import Sources
 
 
@@ -70,7 +70,7 @@ def universe_daily_table(
     universe = DY.daily_universe(_audiences(src, [country]), country)
     if days is not None:
         universe = universe.filter(F.col("day").isin([str(d) for d in days]))
-    path = table_path(spark, "universe_daily_table", root)
+    path = source_table_path(spark, "universe_daily_table", base_dir, root)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

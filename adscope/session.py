@@ -8,6 +8,7 @@ cuts the lineage of whatever reads it back.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,18 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{base}/{name}"
 
 
+def source_table_path(
+    spark: SparkSession, name: str, base_dir: str, root: str | None = None
+) -> str:
+    """Location of a stateful job's table for one input folder.
+
+    Jobs that merge into their table or keep streaming progress must not
+    mix inputs from different folders, so each folder gets its own table.
+    """
+    tag = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{table_path(spark, name, root)}/source={tag}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused location under the shared folder for one run."""
     return f"{shared_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
