@@ -10,6 +10,9 @@ from adscope.operators import identity as I
 from adscope.plans.common import (
     DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, REPORT_COUNTRIES, prepare,
 )
+from adscope.plans.universe import (
+    APP_OPEN_DEVICE_AUDIENCE_SQL, DELIVERY_DEVICE_AUDIENCE_SQL, HARDWARE_DEVICE_AUDIENCE_SQL,
+)
 from adscope.session import source_table_path
 from adscope.sources.tables import Sources
 
@@ -119,3 +122,17 @@ FROM days d, (SELECT unnest(['US', 'CA', 'MX']) AS country) c
 UNIVERSE_DAILY_TABLE_SQL = _DAY_AUDIENCES_SQL + """
 SELECT DISTINCT day, device_id FROM a WHERE country = 'US'
 """
+
+UNIVERSE_SOURCE_OVERLAP_SQL = f"""
+WITH p AS (
+  SELECT device_id, 'hardware' AS source FROM ({HARDWARE_DEVICE_AUDIENCE_SQL})
+  UNION ALL SELECT device_id, 'delivery' FROM ({DELIVERY_DEVICE_AUDIENCE_SQL})
+  UNION ALL SELECT device_id, 'app_open' FROM ({APP_OPEN_DEVICE_AUDIENCE_SQL})
+),
+f AS (
+  SELECT device_id, bool_or(source = 'hardware') AS in_hardware,
+    bool_or(source = 'delivery') AS in_delivery, bool_or(source = 'app_open') AS in_app_open
+  FROM p WHERE device_id IS NOT NULL GROUP BY device_id
+)
+SELECT in_hardware, in_delivery, in_app_open, count(*) AS devices FROM f GROUP BY ALL
+"""

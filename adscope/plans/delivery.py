@@ -255,3 +255,84 @@ SELECT source, day, count(*) AS rows, count_if(lag < 3600000000) AS within_hour,
   CAST(floor(max(lag) / 3600000000) AS BIGINT) AS max_lag_hours
 FROM l GROUP BY ALL
 """
+
+CAMPAIGN_PACING_SQL = f"""
+WITH imp AS ({_IMPRESSIONS_SQL}),
+f AS (SELECT DISTINCT flight_id, campaign_id, flight_start, flight_end FROM flights),
+per AS (
+  SELECT i.campaign_id, CAST(i.event_ts AS DATE) AS day, count(*) AS impressions,
+    count_if(EXISTS (SELECT 1 FROM f WHERE f.flight_id = i.flight_id AND f.campaign_id = i.campaign_id
+      AND i.event_ts >= f.flight_start AND (f.flight_end IS NULL OR i.event_ts <= f.flight_end))) AS in_flight
+  FROM imp i GROUP BY ALL
+)
+SELECT per.campaign_id, per.day, per.impressions, per.in_flight,
+  (SELECT count(DISTINCT f.flight_id) FROM f WHERE f.campaign_id = per.campaign_id
+     AND f.flight_start <= CAST(per.day AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND
+     AND (f.flight_end IS NULL OR f.flight_end >= CAST(per.day AS TIMESTAMP))) AS active_flights
+FROM per
+"""
+
+DELIVERIES_OUTSIDE_FLIGHT_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, campaign_id, flight_id, event_ts FROM ad_deliveries),
+fs AS (SELECT flight_id, campaign_id, min(flight_start) AS fs,
+         CASE WHEN count_if(flight_end IS NULL) > 0 THEN NULL ELSE max(flight_end) END AS fe
+       FROM flights GROUP BY ALL),
+cs AS (SELECT campaign_id, min(campaign_start) AS lo, max(campaign_end) AS hi FROM campaigns GROUP BY ALL),
+r AS (
+  SELECT d.*, CASE
+    WHEN fs.flight_id IS NULL THEN 'no flight'
+    WHEN d.event_ts < fs.fs THEN 'before flight'
+    WHEN fs.fe IS NOT NULL AND d.event_ts > fs.fe THEN 'after flight'
+    WHEN d.event_ts < cs.lo OR d.event_ts > cs.hi THEN 'outside campaign' END AS reason
+  FROM d LEFT JOIN fs ON fs.flight_id = d.flight_id AND fs.campaign_id = d.campaign_id
+  LEFT JOIN cs ON cs.campaign_id = d.campaign_id
+)
+SELECT delivery_id, campaign_id, flight_id, event_ts, reason FROM r WHERE reason IS NOT NULL
+"""
+
+_DEDUP_SQL = """
+SELECT hardware_id, hardware_token, ad_id, device_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY hardware_id DESC NULLS FIRST,
+    hardware_token ASC NULLS LAST, device_id ASC NULLS LAST) AS rn FROM device_map) WHERE rn = 1
+"""
+
+DEVICE_ACTIVITY_SUMMARY_SQL = f"""
+WITH dedup AS ({_DEDUP_SQL}),
+s AS (
+  SELECT m.device_id, p.partition_ts AS t, 'hardware' AS source
+  FROM hardware_pings p JOIN dedup m ON m.hardware_token = p.hardware_token
+  UNION ALL
+  SELECT m.device_id, o.partition_ts, 'open' FROM app_opens o JOIN device_map m ON m.hardware_token = o.hardware_token
+  UNION ALL
+  SELECT COALESCE(e.device_ids[1], m.device_id), e.partition_ts, 'delivery'
+  FROM ad_deliveries e LEFT JOIN dedup m ON split_part(e.ad_ids, ',', 1) = m.ad_id
+  WHERE e.type = 1 AND e.dropped IS DISTINCT FROM TRUE
+)
+SELECT device_id, min(t) AS first_seen, max(t) AS last_seen,
+  count(DISTINCT CAST(t AS DATE)) AS active_days,
+  count(DISTINCT CASE WHEN source = 'hardware' THEN CAST(t AS DATE) END) AS hardware_days,
+  count(DISTINCT CASE WHEN source = 'delivery' THEN CAST(t AS DATE) END) AS delivery_days,
+  count(DISTINCT CASE WHEN source = 'open' THEN CAST(t AS DATE) END) AS open_days
+FROM s WHERE device_id IS NOT NULL GROUP BY device_id
+"""
+
+UNMAPPED_TOKEN_RATE_SQL = f"""
+WITH dedup AS ({_DEDUP_SQL}),
+t AS (
+  SELECT DISTINCT 'hardware' AS source, CAST(partition_ts AS DATE) AS day, hardware_token,
+    hardware_token IN (SELECT hardware_token FROM dedup WHERE hardware_token IS NOT NULL) AS mapped
+  FROM hardware_pings
+  UNION ALL
+  SELECT DISTINCT 'app_open', CAST(partition_ts AS DATE), hardware_token,
+    hardware_token IN (SELECT hardware_token FROM device_map WHERE hardware_token IS NOT NULL)
+  FROM app_opens
+  UNION ALL
+  SELECT DISTINCT 'session', CAST(partition_ts AS DATE), hardware_token,
+    hardware_token IN (SELECT hardware_token FROM dedup WHERE hardware_token IS NOT NULL)
+  FROM app_sessions
+)
+SELECT source, day, count(hardware_token) AS tokens,
+  count_if(hardware_token IS NOT NULL AND NOT mapped) AS unmapped,
+  CAST(count_if(hardware_token IS NOT NULL AND NOT mapped) AS DOUBLE) / NULLIF(count(hardware_token), 0) AS rate
+FROM t GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from adscope.functions.columns import DEFAULT_PREFIX, day_of
 from adscope.operators import campaigns as C
 from adscope.operators.revision import pick_revision
+from adscope.plans.campaigns import ORDER_FIRST_REVISION_SQL, RESOLVE_REQUESTS_SQL
 from adscope.plans.common import prepare
 from adscope.session import source_table_path
 from adscope.sources import versioned
@@ -198,3 +199,21 @@ def sales_order_dimension_merge(
     prepare(spark)
     path = source_table_path(spark, "sales_order_dimension_merge", base_dir, root)
     return merge_sales_orders(Sources(spark, base_dir).sales_orders, path)
+
+
+# Reference SQL (DuckDB dialect) for the tables after one run over the whole input.
+
+INGEST_DELIVERIES_SQL = """
+SELECT DISTINCT * FROM ad_deliveries
+WHERE delivery_id IS NOT NULL AND event_ts IS NOT NULL AND partition_ts IS NOT NULL
+  AND type IS NOT NULL AND campaign_id IS NOT NULL
+"""
+
+INGEST_SESSIONS_SQL = """
+SELECT DISTINCT * FROM app_sessions
+WHERE hardware_token IS NOT NULL AND app_id IS NOT NULL AND start_ts IS NOT NULL
+  AND end_ts IS NOT NULL AND end_ts >= start_ts
+"""
+
+OPPORTUNITY_CURRENT_STATE_SQL = RESOLVE_REQUESTS_SQL
+SALES_ORDER_DIMENSION_MERGE_SQL = ORDER_FIRST_REVISION_SQL

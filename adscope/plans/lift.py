@@ -14,7 +14,9 @@ from adscope.plans.campaigns import campaign_parts
 from adscope.plans.common import (
     DEFAULT_APP, DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, prepare, write_table,
 )
-from adscope.plans.universe import DEVICE_UNIVERSE_V1_SQL, build_universe_v1
+from adscope.plans.universe import (
+    DEDUP_IDENTITY_MAP_SQL, DEVICE_UNIVERSE_V1_SQL, build_universe_v1,
+)
 from adscope.plans.usage import APP_USAGE_REPORT_SQL, build_app_usage
 from adscope.plans.campaigns import CAMPAIGN_IDS_FOR_REQUEST_SQL, RESOLVE_REQUESTS_SQL
 from adscope.sources.tables import Sources
@@ -330,3 +332,80 @@ SELECT q.request_id,
   (SELECT count(DISTINCT device_id) FROM exp WHERE exp.request_id = q.request_id) AS reach
 FROM q
 """
+
+EXPOSED_APP_MINUTES_SQL = f"""
+WITH u AS (SELECT DISTINCT device_id FROM ({DEVICE_UNIVERSE_V1_SQL}) WHERE device_id IS NOT NULL),
+usage AS ({APP_USAGE_REPORT_SQL}),
+mins AS (SELECT device_id, sum(session_minutes) AS minutes FROM usage GROUP BY device_id),
+imp AS (
+  SELECT DISTINCT delivery_id, campaign_id, device_ids[1] AS device_id
+  FROM ad_deliveries
+  WHERE partition_ts {_PERIOD} AND type = 1 AND dropped IS DISTINCT FROM TRUE AND device_country = 'US'
+),
+groups AS (SELECT DISTINCT campaign_id FROM imp),
+exp AS (SELECT DISTINCT campaign_id, device_id FROM imp WHERE device_id IN (SELECT device_id FROM u)),
+per AS (
+  SELECT e.campaign_id, count(*) AS exposed_devices, COALESCE(sum(m.minutes), 0) AS exposed_minutes
+  FROM exp e LEFT JOIN mins m USING (device_id) GROUP BY e.campaign_id
+),
+tot AS (SELECT (SELECT count(*) FROM u) AS n, (SELECT COALESCE(sum(minutes), 0) FROM mins) AS m)
+SELECT g.campaign_id,
+  CAST(COALESCE(per.exposed_devices, 0) AS BIGINT) AS exposed_devices,
+  CAST(COALESCE(per.exposed_minutes, 0) AS BIGINT) AS exposed_minutes,
+  CAST(COALESCE(per.exposed_minutes, 0) AS DOUBLE) / NULLIF(COALESCE(per.exposed_devices, 0), 0)
+    AS minutes_per_exposed,
+  CAST(tot.n - COALESCE(per.exposed_devices, 0) AS BIGINT) AS unexposed_devices,
+  CAST(tot.m - COALESCE(per.exposed_minutes, 0) AS BIGINT) AS unexposed_minutes,
+  CAST(tot.m - COALESCE(per.exposed_minutes, 0) AS DOUBLE) / NULLIF(tot.n - COALESCE(per.exposed_devices, 0), 0)
+    AS minutes_per_unexposed
+FROM groups g LEFT JOIN per USING (campaign_id), tot
+"""
+
+REQUEST_LIFT_REPORT_SQL = f"""
+WITH q AS ({LOOKBACK_QUALIFIER_SQL}),
+ids AS ({CAMPAIGN_IDS_FOR_REQUEST_SQL}),
+u AS (SELECT DISTINCT request_id, device_id FROM ({QUALIFIED_UNIVERSE_V2_SQL}) WHERE device_id IS NOT NULL),
+dedup AS ({DEDUP_IDENTITY_MAP_SQL}),
+sess AS (
+  SELECT DISTINCT m.device_id
+  FROM app_sessions s JOIN app_catalog c ON c.app_id = s.app_id
+  JOIN dedup m ON m.hardware_token = s.hardware_token
+  WHERE c.app_name = 'Harbor Lumen' AND (s.country = 'US' OR s.partition_country = 'US')
+    AND s.end_ts IS NOT NULL AND date_diff('second', s.start_ts, s.end_ts) > 60
+    AND s.partition_ts {_PERIOD} AND m.device_id IS NOT NULL
+),
+conv AS (SELECT u.request_id, u.device_id FROM u JOIN sess USING (device_id)),
+imp AS (
+  SELECT DISTINCT delivery_id, campaign_id, device_ids[1] AS device_id
+  FROM ad_deliveries
+  WHERE partition_ts {_PERIOD} AND type = 1 AND dropped IS DISTINCT FROM TRUE AND device_country = 'US'
+),
+exp AS (
+  SELECT ids.request_id, imp.delivery_id, imp.device_id
+  FROM imp JOIN ids ON ids.campaign_id = imp.campaign_id
+  JOIN u ON u.request_id = ids.request_id AND u.device_id = imp.device_id
+),
+c AS (
+  SELECT q.request_id,
+    (SELECT count(*) FROM u WHERE u.request_id = q.request_id) AS total_universe,
+    (SELECT count(*) FROM conv WHERE conv.request_id = q.request_id) AS total_converters,
+    (SELECT count(*) FROM exp WHERE exp.request_id = q.request_id) AS impressions,
+    (SELECT count(DISTINCT device_id) FROM exp WHERE exp.request_id = q.request_id) AS reach,
+    (SELECT count(DISTINCT exp.device_id) FROM exp JOIN conv
+       ON conv.request_id = exp.request_id AND conv.device_id = exp.device_id
+     WHERE exp.request_id = q.request_id) AS exposed_converters
+  FROM q
+)
+SELECT request_id, total_universe, total_converters, impressions, reach,
+  CAST(impressions AS DOUBLE) / NULLIF(reach, 0) AS frequency,
+  exposed_converters,
+  CAST(exposed_converters AS DOUBLE) / NULLIF(reach, 0) AS exposed_conversion_rate,
+  total_universe - reach AS unexposed_audience,
+  total_converters - exposed_converters AS unexposed_converters,
+  CAST(total_converters - exposed_converters AS DOUBLE) / NULLIF(total_universe - reach, 0)
+    AS unexposed_conversion_rate,
+  (CAST(exposed_converters AS DOUBLE) / NULLIF(reach, 0))
+    / NULLIF(CAST(total_converters - exposed_converters AS DOUBLE) / NULLIF(total_universe - reach, 0), 0)
+    - 1 AS lift
+FROM c
+"""

@@ -38,6 +38,8 @@ from adscope.operators import identity as I
 from adscope.operators import monitoring as M
 from adscope.operators.usage import qualifying_sessions
 from adscope.plans.common import DEFAULT_COUNTRY, prepare
+from adscope.plans.daily import UNIVERSE_DAILY_TABLE_SQL
+from adscope.plans.monitoring import TASK_FAILURE_ALERTS_SQL
 from adscope.session import source_table_path
 from adscope.sources.schemas import TABLES
 from adscope.sources.tables import read_table
@@ -273,3 +275,40 @@ def stream_task_alerts(spark: SparkSession, base_dir: str, root: str | None = No
         .filter(F.col("rn") == 1)
         .select("run_id", "run_date", "process_name", "status", "message", "payload")
     )
+
+
+# Reference SQL (DuckDB dialect): each job's final result over the whole table.
+_IMPRESSIONS_SQL = """
+SELECT DISTINCT delivery_id, campaign_id, event_ts, partition_ts, device_ids[1] AS device_id
+FROM ad_deliveries WHERE type = 1 AND dropped IS DISTINCT FROM TRUE
+"""
+
+DELIVERY_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM ad_deliveries"
+
+STREAM_CAMPAIGN_REACH_SQL = f"""
+SELECT campaign_id, count(*) AS impressions, count(DISTINCT device_id) AS reach
+FROM ({_IMPRESSIONS_SQL}) GROUP BY campaign_id
+"""
+
+STREAM_HOURLY_IMPRESSIONS_SQL = f"""
+SELECT campaign_id, date_trunc('hour', event_ts) AS hour, count(*) AS impressions,
+  count(DISTINCT device_id) AS devices
+FROM ({_IMPRESSIONS_SQL}) WHERE partition_ts <= event_ts + INTERVAL 48 HOUR
+GROUP BY ALL
+"""
+
+STREAM_APP_MINUTES_SQL = """
+SELECT app_id, date_trunc('hour', start_ts) AS hour, count(*) AS sessions,
+  CAST(sum(date_diff('minute', start_ts, end_ts)) AS BIGINT) AS minutes
+FROM (SELECT DISTINCT * FROM app_sessions)
+WHERE end_ts IS NOT NULL AND date_diff('second', start_ts, end_ts) > 60
+  AND partition_ts <= start_ts + INTERVAL 48 HOUR
+GROUP BY ALL
+"""
+
+STREAM_UNIVERSE_BY_DAY_SQL = UNIVERSE_DAILY_TABLE_SQL
+
+STREAM_TASK_ALERTS_SQL = f"""
+SELECT run_id, run_date, process_name, status, message, payload
+FROM ({TASK_FAILURE_ALERTS_SQL}) WHERE failed
+"""
