@@ -106,19 +106,20 @@ def delivery_device_audience(
     v2 rule) it yields null.  Only the deliveries that need the fallback are
     joined with the map, after reducing them to distinct ad ids.
     """
-    q = owned_impressions(deliveries, start, end, country, exchange_id, seller_id).select(
-        first_device().alias("device_id"), first_ad_id().alias("first_ad_id")
-    )
-    direct = q.filter(F.col("device_id").isNotNull()).select("device_id")
-    missing = q.filter(F.col("device_id").isNull())
+    first = first_device()
+    fallback_key = F.when(first.isNull(), first_ad_id()) if dedup_map is not None else F.lit(None)
+    # One scan and one partial aggregation feed both branches (the plan
+    # reuses the exchange): distinct devices, and distinct fallback ad ids.
+    keys = owned_impressions(deliveries, start, end, country, exchange_id, seller_id).select(
+        first.alias("device_id"), fallback_key.cast("string").alias("first_ad_id")
+    ).distinct()
+    direct = keys.filter(F.col("device_id").isNotNull()).select("device_id")
+    missing = keys.filter(F.col("device_id").isNull())
     if dedup_map is None:
         fallback = missing.select("device_id")
     else:
-        keys = missing.select("first_ad_id").distinct()
-        m = dedup_map.select(F.col("ad_id").alias("first_ad_id"), "device_id").filter(
-            F.col("first_ad_id").isNotNull()
-        )
-        fallback = keys.join(m, "first_ad_id", "left").select("device_id")
+        m = dedup_map.select(F.col("ad_id").alias("first_ad_id"), "device_id")
+        fallback = missing.select("first_ad_id").join(m, "first_ad_id", "left").select("device_id")
     return direct.unionByName(fallback).distinct()
 
 

@@ -20,8 +20,8 @@ from adscope.sources.tables import Sources
 def _audiences(src: Sources, countries) -> DataFrame:
     raw = src.device_map
     return DY.daily_source_audiences(
-        src.hardware_pings, src.ad_deliveries, src.app_opens, raw, I.dedup_identity_map(raw),
-        countries,
+        src.hardware_pings, src.ad_deliveries, src.app_opens, raw,
+        I.dedup_identity_map(raw).checkpoint(), countries,
     )
 
 

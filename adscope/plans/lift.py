@@ -27,7 +27,9 @@ class _V1Inputs:
 
     def __init__(self, spark, base_dir, start, end, country, app_name, root=None, persist=False):
         src = Sources(spark, base_dir)
-        dedup = I.dedup_identity_map(src.device_map)
+        # The deduplicated map feeds the hardware, delivery and session
+        # joins; it is materialized once instead of ranked per branch.
+        dedup = I.dedup_identity_map(src.device_map).checkpoint()
         universe = build_universe_v1(src, start, end, country, dedup)
         if persist:
             universe = write_table(universe, "device_universe_v1", root=root)
@@ -118,13 +120,19 @@ class _V2Inputs:
         src = Sources(spark, base_dir)
         self.src = src
         parts = campaign_parts(src)
-        self.campaign_ids = parts.campaign_ids()
+        # Campaign ids and the qualifier hold one row per request and
+        # campaign; they are materialized once because the bounded scans,
+        # the start-date broadcast and the request joins all reuse them.
+        self.campaign_ids = parts.campaign_ids().checkpoint()
         qualifier = Q.lookback_qualifier(
             src.ad_deliveries, parts.requests, self.campaign_ids, start, end, country, listed
         )
         # The qualifier is settled before any event table is scanned for
         # the universe: its start dates decide how far back the scans reach.
-        qualifier = write_table(qualifier, "lookback_qualifier", root=root) if persist else qualifier
+        qualifier = (
+            write_table(qualifier, "lookback_qualifier", root=root) if persist
+            else qualifier.checkpoint()
+        )
         self.qualifier = qualifier
         universe = Q.qualified_universe_v2(
             qualifier, src.hardware_pings, src.ad_deliveries, src.app_opens, src.device_map,

@@ -18,7 +18,7 @@ from adscope.sources.tables import Sources
 def _inputs(spark, base_dir, start, end, country, app_name, history_days):
     src = Sources(spark, base_dir)
     raw = src.device_map
-    dedup = I.dedup_identity_map(raw)
+    dedup = I.dedup_identity_map(raw).checkpoint()
     universe = build_universe_v1(src, start, end, country, dedup).checkpoint()
     usage = build_app_usage(src, start, end, country, app_name, universe, dedup)
     features = P.history_features(

@@ -106,7 +106,9 @@ def device_universe_v1(
     delivery branches (the plan reuses its exchange).
     """
     prepare(spark)
-    universe = build_universe_v1(Sources(spark, base_dir), start, end, country)
+    src = Sources(spark, base_dir)
+    dedup = I.dedup_identity_map(src.device_map).checkpoint()
+    universe = build_universe_v1(src, start, end, country, dedup)
     return write_table(universe, "device_universe_v1", root=root)
 
 

@@ -39,7 +39,7 @@ def app_usage_report(
     """
     prepare(spark)
     src = Sources(spark, base_dir)
-    dedup = I.dedup_identity_map(src.device_map)
+    dedup = I.dedup_identity_map(src.device_map).checkpoint()
     universe = write_table(
         build_universe_v1(src, start, end, country, dedup), "device_universe_v1", root=root
     )
