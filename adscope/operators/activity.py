@@ -56,14 +56,18 @@ def device_activity_summary(
         "device_id", "day", "lo", "hi", F.lit("delivery").alias("source")
     )
     sightings = hw.unionByName(dl).unionByName(ao)
-    return sightings.groupBy("device_id").agg(
+    # Two plain aggregations instead of four distinct counts: first one row
+    # per device and day (with which sources saw it), then one per device.
+    per_day = sightings.groupBy("device_id", "day").agg(
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        *[F.max(F.when(F.col("source") == s, 1).otherwise(0)).alias(s) for s in ACTIVITY_SOURCES],
+    )
+    return per_day.groupBy("device_id").agg(
         F.min("lo").alias("first_seen"),
         F.max("hi").alias("last_seen"),
-        F.count_distinct("day").alias("active_days"),
-        *[
-            F.count_distinct(F.when(F.col("source") == s, F.col("day"))).alias(f"{s}_days")
-            for s in ACTIVITY_SOURCES
-        ],
+        F.count(F.lit(1)).alias("active_days"),
+        *[F.sum(s).cast("long").alias(f"{s}_days") for s in ACTIVITY_SOURCES],
     ).select(
         "device_id", "first_seen", "last_seen", "active_days",
         "hardware_days", "delivery_days", "open_days",

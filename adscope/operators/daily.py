@@ -103,9 +103,13 @@ def daily_universe(audiences: DataFrame, country: str) -> DataFrame:
 def universe_size_by_day(audiences: DataFrame, days: DataFrame, countries: Sequence[str]) -> DataFrame:
     """Per country and day: universe size and each source's device count."""
     a = audiences.filter(F.col("device_id").isNotNull())
-    per_source = a.groupBy("country", "day").agg(
-        F.count_distinct("device_id").alias("devices"),
-        *[F.count_distinct(F.when(F.col("source") == s, F.col("device_id"))).alias(s) for s in SOURCES],
+    # One row per device and day with its source flags, then plain sums:
+    # no multi-distinct expansion of the rows.
+    per_device = a.groupBy("country", "day", "device_id").agg(
+        *[F.max(F.when(F.col("source") == s, 1).otherwise(0)).alias(s) for s in SOURCES]
+    )
+    per_source = per_device.groupBy("country", "day").agg(
+        F.count(F.lit(1)).alias("devices"), *[F.sum(s).alias(s) for s in SOURCES]
     )
     grid = _country_grid(days, countries)
     return grid.join(per_source, ["country", "day"], "left").select(

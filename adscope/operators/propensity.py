@@ -91,7 +91,8 @@ def history_features(
     )
 
 
-def _model(label: str) -> Pipeline:
+def propensity_model(label: str) -> Pipeline:
+    """Scaled features into a regularized logistic regression of ``label``."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -102,18 +103,23 @@ def _model(label: str) -> Pipeline:
 def fit_and_score(features: DataFrame, label: str) -> DataFrame:
     """Fit a logistic propensity model of ``label`` and score every row."""
     data = features.withColumn(label, F.col(label).cast("double"))
-    model = _model(label).fit(data)
+    model = propensity_model(label).fit(data)
     return model.transform(data).withColumn(
         "score", vector_to_array("probability")[1]
     ).drop("raw_features", "features", "rawPrediction", "probability", "prediction")
 
 
-def conversion_propensity(features: DataFrame, converters: DataFrame) -> DataFrame:
-    """Each device's modelled chance of converting, trained on the period's converters."""
+def label_converters(features: DataFrame, converters: DataFrame) -> DataFrame:
+    """Features with ``converted`` = 1 for devices among ``converters``, else 0."""
     conv = converters.select("device_id").distinct().withColumn("converted", F.lit(1))
-    labelled = features.join(conv, "device_id", "left").withColumn(
+    return features.join(conv, "device_id", "left").withColumn(
         "converted", F.coalesce("converted", F.lit(0))
     )
+
+
+def conversion_propensity(features: DataFrame, converters: DataFrame) -> DataFrame:
+    """Each device's modelled chance of converting, trained on the period's converters."""
+    labelled = label_converters(features, converters)
     scored = fit_and_score(labelled, "converted")
     return scored.select("device_id", F.col("converted").cast("boolean").alias("converted"), "score")
 

@@ -28,6 +28,16 @@ def _inputs(spark, base_dir, start, end, country, app_name, history_days):
     return src, universe, usage, features
 
 
+def conversion_training_data(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP, history_days: int = 28,
+) -> DataFrame:
+    """Per universe device: past-viewing features and whether it converted."""
+    prepare(spark)
+    _, _, usage, features = _inputs(spark, base_dir, start, end, country, app_name, history_days)
+    return P.label_converters(features, usage.select("device_id"))
+
+
 def conversion_propensity_scores(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP, history_days: int = 28,
