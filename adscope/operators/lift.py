@@ -24,7 +24,6 @@ from adscope.functions.columns import first_device, in_period, is_impression
 from adscope.operators.audiences import restrict_to_universe
 
 EXPOSURE_COLUMNS = ["delivery_id", "campaign_id", "flight_id", "creative_id", "event_ts", "device_id"]
-COUNT_COLUMNS = ["total_universe", "total_converters", "impressions", "reach", "exposed_converters"]
 LIFT_COLUMNS = [
     "impressions", "reach", "frequency", "exposed_converters", "exposed_conversion_rate",
     "unexposed_audience", "unexposed_converters", "unexposed_conversion_rate", "lift",
@@ -75,7 +74,7 @@ def audience_counts(
     """
     by = list(by)
     groups = impressions.select(*by).distinct()
-    exposed = exposures_in_universe(impressions, universe)
+    exposed = restrict_to_universe(impressions.select(*by, "device_id"), universe)
     conv = converters.select("device_id").filter(F.col("device_id").isNotNull()).distinct()
     per_device = exposed.groupBy(*by, "device_id").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_device.join(
@@ -126,7 +125,7 @@ def exposed_app_minutes(
     """
     by = list(by)
     groups = impressions.select(*by).distinct()
-    exposed = exposures_in_universe(impressions, universe).select(*by, "device_id").distinct()
+    exposed = restrict_to_universe(impressions.select(*by, "device_id"), universe).distinct()
     minutes = usage.groupBy("device_id").agg(F.sum("session_minutes").alias("minutes"))
     per_group = exposed.join(minutes, "device_id", "left").groupBy(*by).agg(
         F.count(F.lit(1)).alias("exposed_devices"),

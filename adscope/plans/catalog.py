@@ -49,6 +49,7 @@ def reports() -> dict[str, Job]:
         "campaign_lift_report": lift.campaign_lift_report,
         "lift_by_flight": lift.lift_by_flight,
         "lift_by_creative": lift.lift_by_creative,
+        "lift_by_day": lift.lift_by_day,
         "exposed_app_minutes": lift.exposed_app_minutes,
         "lookback_qualifier": lift.lookback_qualifier,
         "qualified_universe_v2": lift.qualified_universe_v2,
@@ -126,6 +127,7 @@ REFERENCE_SQL: dict[str, str] = {
     "campaign_lift_report": lift.CAMPAIGN_LIFT_REPORT_SQL,
     "lift_by_flight": lift.LIFT_BY_FLIGHT_SQL,
     "lift_by_creative": lift.LIFT_BY_CREATIVE_SQL,
+    "lift_by_day": lift.LIFT_BY_DAY_SQL,
     "lookback_qualifier": lift.LOOKBACK_QUALIFIER_SQL,
     "qualified_universe_v2": lift.QUALIFIED_UNIVERSE_V2_SQL,
     "request_reach_in_universe": lift.REQUEST_REACH_IN_UNIVERSE_SQL,

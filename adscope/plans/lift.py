@@ -103,6 +103,24 @@ def lift_by_creative(
     return L.lift_from_counts(_counts(spark, base_dir, keys, start, end, country, app_name), keys)
 
 
+def lift_by_day(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP,
+) -> DataFrame:
+    """Reach, frequency and lift per campaign and event day inside the v1 universe.
+
+    Converters and the universe are those of the whole period, so each day
+    shows how the campaign's exposed audience converts compared with the
+    rest of the universe as the flight runs.
+    """
+    prepare(spark)
+    keys = ["campaign_id", "day"]
+    v = _V1Inputs(spark, base_dir, start, end, country, app_name)
+    impressions = v.impressions.withColumn("day", F.to_date("event_ts"))
+    counts = L.audience_counts(impressions, v.universe, v.converters, keys)
+    return L.lift_from_counts(counts, keys)
+
+
 def exposed_app_minutes(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP,
@@ -227,7 +245,8 @@ _COUNTS_SQL = f"""
 WITH u AS ({DEVICE_UNIVERSE_V1_SQL}),
 conv AS (SELECT DISTINCT device_id FROM ({APP_USAGE_REPORT_SQL})),
 imp AS (
-  SELECT DISTINCT delivery_id, campaign_id, flight_id, creative_id, device_ids[1] AS device_id
+  SELECT DISTINCT delivery_id, campaign_id, flight_id, creative_id, CAST(event_ts AS DATE) AS day,
+         device_ids[1] AS device_id
   FROM ad_deliveries
   WHERE partition_ts {_PERIOD} AND type = 1 AND dropped IS DISTINCT FROM TRUE
     AND device_country = 'US'
@@ -271,6 +290,7 @@ AUDIENCE_COUNTS_SQL = _COUNTS_SQL.replace("{keys}", "campaign_id")
 CAMPAIGN_LIFT_REPORT_SQL = _lift_sql("campaign_id")
 LIFT_BY_FLIGHT_SQL = _lift_sql("campaign_id, flight_id")
 LIFT_BY_CREATIVE_SQL = _lift_sql("campaign_id, creative_id")
+LIFT_BY_DAY_SQL = _lift_sql("campaign_id, day")
 
 LOOKBACK_QUALIFIER_SQL = f"""
 WITH r AS ({RESOLVE_REQUESTS_SQL}),

@@ -10,7 +10,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from adscope.operators import audiences as A
 from adscope.operators import campaigns as C
