@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adscope.functions.columns import day_of, first_ad_id, first_device, is_impression
+from adscope.operators.audiences import resolve_delivery_devices
 
 ACTIVITY_SOURCES = ("hardware", "delivery", "open")
 
@@ -36,9 +37,6 @@ def device_activity_summary(
     rm = raw_map.select("hardware_token", "device_id").filter(
         F.col("hardware_token").isNotNull() & F.col("device_id").isNotNull()
     )
-    am = dedup_map.select(F.col("ad_id").alias("first_ad_id"), "device_id").filter(
-        F.col("first_ad_id").isNotNull() & F.col("device_id").isNotNull()
-    )
     hw = _daily_span(hardware, "hardware_token").join(hm, "hardware_token").select(
         "device_id", "day", "lo", "hi", F.lit("hardware").alias("source")
     )
@@ -46,13 +44,15 @@ def device_activity_summary(
         "device_id", "day", "lo", "hi", F.lit("open").alias("source")
     )
     imp = deliveries.filter(is_impression()).select(
-        "partition_ts", first_device().alias("device_id"), first_ad_id().alias("first_ad_id")
+        day_of("partition_ts").alias("day"), "partition_ts",
+        first_device().alias("first_device"), first_ad_id().alias("first_ad_id"),
+    )
+    # Spans per fact key and day first, then one tagged-key join for both
+    # the direct device ids and the ad-id fallback.
+    spans = imp.groupBy("first_device", "first_ad_id", "day").agg(
+        F.min("partition_ts").alias("lo"), F.max("partition_ts").alias("hi")
     )
-    direct = _daily_span(imp.filter(F.col("device_id").isNotNull()), "device_id")
-    fallback = _daily_span(imp.filter(F.col("device_id").isNull()), "first_ad_id").join(
-        am, "first_ad_id"
-    ).select("device_id", "day", "lo", "hi")
-    dl = direct.unionByName(fallback).select(
+    dl = resolve_delivery_devices(spans, dedup_map).filter(F.col("device_id").isNotNull()).select(
         "device_id", "day", "lo", "hi", F.lit("delivery").alias("source")
     )
     sightings = hw.unionByName(dl).unionByName(ao)

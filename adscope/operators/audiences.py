@@ -106,21 +106,38 @@ def delivery_device_audience(
     v2 rule) it yields null.  Only the deliveries that need the fallback are
     joined with the map, after reducing them to distinct ad ids.
     """
-    first = first_device()
-    fallback_key = F.when(first.isNull(), first_ad_id()) if dedup_map is not None else F.lit(None)
-    # One scan and one partial aggregation feed both branches (the plan
-    # reuses the exchange): distinct devices, and distinct fallback ad ids.
     keys = owned_impressions(deliveries, start, end, country, exchange_id, seller_id).select(
-        first.alias("device_id"), fallback_key.cast("string").alias("first_ad_id")
-    ).distinct()
-    direct = keys.filter(F.col("device_id").isNotNull()).select("device_id")
-    missing = keys.filter(F.col("device_id").isNull())
+        first_device().alias("first_device"), first_ad_id().alias("first_ad_id")
+    )
     if dedup_map is None:
-        fallback = missing.select("device_id")
-    else:
-        m = dedup_map.select(F.col("ad_id").alias("first_ad_id"), "device_id")
-        fallback = missing.select("first_ad_id").join(m, "first_ad_id", "left").select("device_id")
-    return direct.unionByName(fallback).distinct()
+        return keys.select(F.col("first_device").alias("device_id")).distinct()
+    return resolve_delivery_devices(keys, dedup_map).distinct()
+
+
+def resolve_delivery_devices(keys: DataFrame, dedup_map: DataFrame) -> DataFrame:
+    """Replace ``first_device, first_ad_id`` by ``device_id`` (v1 rule).
+
+    Rows are reduced to distinct keys, then joined once with the map on a
+    tagged key: rows with a first device carry ``(true, device)``, which no
+    map row has, and keep their device; the rest carry ``(false, ad id)``
+    and take the mapped device.  One scan of the facts feeds both cases,
+    and no key is null, so no shuffle partition collects the direct rows.
+    Other columns of ``keys`` are kept.
+    """
+    extra = [c for c in keys.columns if c not in ("first_device", "first_ad_id")]
+    direct = F.col("first_device").isNotNull()
+    tag = F.struct(
+        direct.alias("direct"),
+        F.when(direct, F.col("first_device")).otherwise(F.col("first_ad_id")).alias("id"),
+    )
+    left = keys.select(*extra, "first_device", tag.alias("k")).distinct()
+    m = dedup_map.filter(F.col("ad_id").isNotNull()).select(
+        F.struct(F.lit(False).alias("direct"), F.col("ad_id").alias("id")).alias("k"),
+        F.col("device_id").alias("mapped"),
+    )
+    return left.join(m, "k", "left").select(
+        *extra, F.coalesce("first_device", "mapped").alias("device_id")
+    )
 
 
 def delivery_device_audience_direct(

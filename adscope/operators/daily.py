@@ -61,20 +61,14 @@ def daily_source_audiences(
     ao = tokens(app_opens).join(rm, "hardware_token", "left").select(
         "country", "day", F.lit("app_open").alias("source"), "device_id"
     )
-    q = deliveries.filter(
+    keys = deliveries.filter(
         is_impression() & is_owned_inventory(exchange_id, seller_id)
         & _in_countries("device_country", countries)
     ).select(
         F.col("device_country").alias("country"), day_of("partition_ts").alias("day"),
-        first_device().alias("device_id"), first_ad_id().alias("first_ad_id"),
+        first_device().alias("first_device"), first_ad_id().alias("first_ad_id"),
     )
-    direct = q.filter(F.col("device_id").isNotNull()).select("country", "day", "device_id")
-    keys = q.filter(F.col("device_id").isNull()).select("country", "day", "first_ad_id").distinct()
-    am = dedup_map.select(F.col("ad_id").alias("first_ad_id"), "device_id").filter(
-        F.col("first_ad_id").isNotNull()
-    )
-    fallback = keys.join(am, "first_ad_id", "left").select("country", "day", "device_id")
-    dl = direct.unionByName(fallback).select(
+    dl = A.resolve_delivery_devices(keys, dedup_map).select(
         "country", "day", F.lit("delivery").alias("source"), "device_id"
     )
     return hw.unionByName(dl).unionByName(ao).distinct()
