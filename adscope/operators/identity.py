@@ -163,5 +163,12 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when two edge sets are equal; only a count reaches the driver."""
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    """True when two distinct edge sets are equal, checked in one job.
+
+    A full outer join finds edges on one side only; a count of at most one
+    such edge is all that reaches the driver.
+    """
+    diff = a.withColumn("__a", F.lit(True)).join(
+        b.withColumn("__b", F.lit(True)), ["u", "v"], "full_outer"
+    ).filter(F.col("__a").isNull() | F.col("__b").isNull())
+    return diff.limit(1).count() == 0
