@@ -245,29 +245,29 @@ def stream_universe_by_day(
 def stream_task_alerts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """An alert row for each failed run, refreshed as the run's log lines land.
 
-    Each batch appends its distinct log rows to a log table and recomputes
-    the alerts of the runs it touched from all their rows so far; the
-    result keeps each run's latest alert, so a run appears once and its
-    trail includes lines that landed after the error.
+    A streaming aggregation keeps each run's distinct log rows in state
+    (repeats collapse there), and each micro-batch recomputes the alerts of
+    only the runs it updated.  The result keeps each run's latest alert, so
+    a run appears once and its trail includes lines that landed after the
+    error.
     """
     prepare(spark)
     _state_store(spark)
-    base = source_table_path(spark, "stream_task_alerts", base_dir, root)
-    log_path, alerts_path, ckpt = f"{base}/log", f"{base}/alerts", f"{base}/_checkpoint"
-    write_log = _partial_writer(log_path)
+    base = source_table_path(spark, "stream_task_alerts_by_run", base_dir, root)
+    alerts_path, ckpt = f"{base}/alerts", f"{base}/_checkpoint"
     write_alerts = _partial_writer(alerts_path)
     cols = [f.name for f in TABLES["task_log"].fields]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_log(batch, batch_id)
-        sess = batch.sparkSession
-        touched = batch.select("run_id").distinct()
-        rows = sess.read.parquet(log_path).join(touched, "run_id", "left_semi").select(*cols)
+        rows = batch.select(F.explode("rows").alias("r")).select("r.*")
         alerts = M.task_failure_alerts(rows).filter(F.col("failed")).drop("failed")
         write_alerts(alerts, batch_id)
 
-    stream = read_stream(spark, base_dir, "task_log").dropDuplicates(cols)
-    _run(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", ckpt))
+    per_run = read_stream(spark, base_dir, "task_log").groupBy("run_id").agg(
+        F.collect_set(F.struct(*cols)).alias("rows")
+    )
+    _run(per_run.writeStream.outputMode("update").foreachBatch(on_batch)
+         .option("checkpointLocation", ckpt))
     latest = Window.partitionBy("run_id").orderBy(F.desc("batch_id"))
     return (
         spark.read.parquet(alerts_path)
