@@ -73,10 +73,13 @@ def audience_counts(
     totals are shared by all groups.  ``converters`` holds ``device_id``.
     """
     by = list(by)
-    groups = impressions.select(*by).distinct()
-    exposed = restrict_to_universe(impressions.select(*by, "device_id"), universe)
+    # Impressions per group and device first: the groups and the universe
+    # restriction both read this aggregate, and the device-sized semi join
+    # sees one row per group and device instead of one per impression.
+    per_device_all = impressions.groupBy(*by, "device_id").agg(F.count(F.lit(1)).alias("n"))
+    groups = per_device_all.select(*by).distinct()
+    per_device = restrict_to_universe(per_device_all, universe)
     conv = converters.select("device_id").filter(F.col("device_id").isNotNull()).distinct()
-    per_device = exposed.groupBy(*by, "device_id").agg(F.count(F.lit(1)).alias("n"))
     flagged = per_device.join(
         conv.withColumn("is_converter", F.lit(True)), "device_id", "left"
     )
@@ -124,8 +127,9 @@ def exposed_app_minutes(
     ``usage`` holds ``device_id, session_minutes`` rows of universe devices.
     """
     by = list(by)
-    groups = impressions.select(*by).distinct()
-    exposed = restrict_to_universe(impressions.select(*by, "device_id"), universe).distinct()
+    pairs = impressions.select(*by, "device_id").distinct()
+    groups = pairs.select(*by).distinct()
+    exposed = restrict_to_universe(pairs, universe)
     minutes = usage.groupBy("device_id").agg(F.sum("session_minutes").alias("minutes"))
     per_group = exposed.join(minutes, "device_id", "left").groupBy(*by).agg(
         F.count(F.lit(1)).alias("exposed_devices"),
