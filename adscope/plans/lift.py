@@ -30,12 +30,13 @@ class _V1Inputs:
         # The deduplicated map feeds the hardware, delivery and session
         # joins; it is materialized once instead of ranked per branch.
         dedup = I.dedup_identity_map(src.device_map).checkpoint()
+        # The universe and the usage rows each feed several joins and totals;
+        # they are written once rather than recomputed for every use.
         universe = build_universe_v1(src, start, end, country, dedup)
-        if persist:
-            universe = write_table(universe, "device_universe_v1", root=root)
+        universe = (write_table(universe, "device_universe_v1", root=root) if persist
+                    else universe.checkpoint())
         usage = build_app_usage(src, start, end, country, app_name, universe, dedup)
-        if persist:
-            usage = write_table(usage, "app_usage_report", root=root)
+        usage = write_table(usage, "app_usage_report", root=root) if persist else usage.checkpoint()
         self.universe = universe
         self.usage = usage
         self.converters = usage.select("device_id").distinct()
