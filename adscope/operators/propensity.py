@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,11 +92,15 @@ def history_features(
 
 
 def propensity_model(label: str) -> Pipeline:
-    """Scaled features into a regularized logistic regression of ``label``."""
+    """A regularized logistic regression of ``label`` on the history features.
+
+    The regression standardizes features internally, so no separate scaling
+    pass over the data is needed.
+    """
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01,
+                           standardization=True),
     ])
 
 
@@ -106,7 +110,7 @@ def fit_and_score(features: DataFrame, label: str) -> DataFrame:
     model = propensity_model(label).fit(data)
     return model.transform(data).withColumn(
         "score", vector_to_array("probability")[1]
-    ).drop("raw_features", "features", "rawPrediction", "probability", "prediction")
+    ).drop("features", "rawPrediction", "probability", "prediction")
 
 
 def label_converters(features: DataFrame, converters: DataFrame) -> DataFrame:
