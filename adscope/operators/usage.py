@@ -36,18 +36,17 @@ def app_ids_named(apps: DataFrame, app_name: str) -> DataFrame:
     return apps.filter(F.col("app_name") == F.lit(app_name)).select("app_id").distinct()
 
 
-def app_usage(
+def resolved_app_sessions(
     sessions: DataFrame,
     apps: DataFrame,
     dedup_map: DataFrame,
-    universe: DataFrame,
     app_name: str,
     start,
     end,
     country: str,
     min_seconds: int = MIN_SESSION_SECONDS,
 ) -> DataFrame:
-    """Distinct qualifying sessions of one named app on universe devices.
+    """Distinct qualifying sessions of one named app, resolved to devices.
 
     The period applies to the partition time; either country column may
     match.  Sessions resolve through the deduplicated map; unmatched ones
@@ -68,8 +67,36 @@ def app_usage(
         F.col("start_ts").alias("use_time"),
         minutes_crossed("start_ts", "end_ts").cast("long").alias("session_minutes"),
     ).distinct().join(m, "hardware_token")
+    return resolved.select("device_id", "use_time", "session_minutes").distinct()
+
+
+def app_usage(
+    sessions: DataFrame,
+    apps: DataFrame,
+    dedup_map: DataFrame,
+    universe: DataFrame,
+    app_name: str,
+    start,
+    end,
+    country: str,
+    min_seconds: int = MIN_SESSION_SECONDS,
+) -> DataFrame:
+    """Distinct qualifying sessions of one named app on universe devices."""
     return restrict_to_universe(
-        resolved.select("device_id", "use_time", "session_minutes"), universe
+        resolved_app_sessions(sessions, apps, dedup_map, app_name, start, end, country, min_seconds),
+        universe,
+    )
+
+
+def app_usage_by_request(resolved: DataFrame, universe_by_request: DataFrame) -> DataFrame:
+    """Sessions of ``resolved`` on each request's universe devices.
+
+    ``universe_by_request`` holds ``request_id, device_id``; a null device
+    never matches.
+    """
+    u = universe_by_request.filter(F.col("device_id").isNotNull()).select("request_id", "device_id")
+    return u.join(resolved, "device_id").select(
+        "request_id", "device_id", "use_time", "session_minutes"
     ).distinct()
 
 

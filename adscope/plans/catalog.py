@@ -55,6 +55,7 @@ def reports() -> dict[str, Job]:
         "qualified_universe_v2": lift.qualified_universe_v2,
         "request_reach_in_universe": lift.request_reach_in_universe,
         "request_lift_report": lift.request_lift_report,
+        "app_usage_in_qualified_universe": lift.app_usage_in_qualified_universe,
         "daily_reach_frequency": delivery.daily_reach_frequency,
         "cumulative_reach_by_day": delivery.cumulative_reach_by_day,
         "frequency_distribution": delivery.frequency_distribution,
@@ -156,6 +157,7 @@ REFERENCE_SQL: dict[str, str] = {
     "universe_source_overlap": daily.UNIVERSE_SOURCE_OVERLAP_SQL,
     "exposed_app_minutes": lift.EXPOSED_APP_MINUTES_SQL,
     "request_lift_report": lift.REQUEST_LIFT_REPORT_SQL,
+    "app_usage_in_qualified_universe": lift.APP_USAGE_IN_QUALIFIED_UNIVERSE_SQL,
     "ingest_deliveries": ingest.INGEST_DELIVERIES_SQL,
     "ingest_sessions": ingest.INGEST_SESSIONS_SQL,
     "opportunity_current_state": ingest.OPPORTUNITY_CURRENT_STATE_SQL,

@@ -196,6 +196,22 @@ def request_reach_in_universe(
     return Q.request_reach(v.qualifier, v.exposures, v.universe)
 
 
+def app_usage_in_qualified_universe(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS,
+    app_name: str = DEFAULT_APP,
+) -> DataFrame:
+    """Per request, sessions over sixty seconds of one app on its v2 universe devices."""
+    prepare(spark)
+    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers)
+    src = v.src
+    resolved = U.resolved_app_sessions(
+        src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
+        app_name, start, end, country,
+    )
+    return U.app_usage_by_request(resolved, v.universe)
+
+
 def request_lift_report(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS,
@@ -438,3 +454,19 @@ SELECT request_id, total_universe, total_converters, impressions, reach,
     - 1 AS lift
 FROM c
 """
+
+APP_USAGE_IN_QUALIFIED_UNIVERSE_SQL = f"""
+WITH u AS (SELECT DISTINCT request_id, device_id FROM ({QUALIFIED_UNIVERSE_V2_SQL}) WHERE device_id IS NOT NULL),
+dedup AS ({DEDUP_IDENTITY_MAP_SQL}),
+s AS (
+  SELECT DISTINCT m.device_id, s.start_ts AS use_time,
+         date_diff('minute', s.start_ts, s.end_ts) AS session_minutes
+  FROM app_sessions s JOIN app_catalog c ON c.app_id = s.app_id
+  JOIN dedup m ON m.hardware_token = s.hardware_token
+  WHERE c.app_name = 'Harbor Lumen' AND (s.country = 'US' OR s.partition_country = 'US')
+    AND s.end_ts IS NOT NULL AND date_diff('second', s.start_ts, s.end_ts) > 60
+    AND s.partition_ts {_PERIOD} AND m.device_id IS NOT NULL
+)
+SELECT DISTINCT u.request_id, s.device_id, s.use_time, s.session_minutes
+FROM u JOIN s USING (device_id)
+"""
