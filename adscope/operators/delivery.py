@@ -171,21 +171,22 @@ def _flight_spans(flights: DataFrame) -> DataFrame:
 def campaign_pacing(deliveries: DataFrame, flights: DataFrame) -> DataFrame:
     """Daily impressions per campaign against its flight calendar."""
     imp = impressions(deliveries).select(
-        "delivery_id", "campaign_id", "flight_id", "event_ts", day_of("event_ts").alias("day")
+        "campaign_id", "flight_id", "event_ts", day_of("event_ts").alias("day")
     )
     f = flights.select("flight_id", "campaign_id", "flight_start", "flight_end").distinct()
-    in_flight = imp.join(
-        f,
-        (imp.flight_id == f.flight_id)
-        & (imp.campaign_id == f.campaign_id)
-        & (imp.event_ts >= f.flight_start)
-        & (f.flight_end.isNull() | (imp.event_ts <= f.flight_end)),
-        "left_semi",
-    ).withColumn("in_flight", F.lit(1))
-    counted = imp.join(in_flight.select("delivery_id", "in_flight"), "delivery_id", "left")
-    per_day = counted.groupBy("campaign_id", "day").agg(
+    # Each (flight, campaign) carries its few distinct spans as an array, so
+    # one left join decides whether an impression fell inside any of them.
+    spans = f.groupBy("flight_id", "campaign_id").agg(
+        F.collect_list(F.struct("flight_start", "flight_end")).alias("spans")
+    )
+    inside = F.exists(
+        "spans",
+        lambda sp: (F.col("event_ts") >= sp["flight_start"])
+        & (sp["flight_end"].isNull() | (F.col("event_ts") <= sp["flight_end"])),
+    )
+    per_day = imp.join(spans, ["flight_id", "campaign_id"], "left").groupBy("campaign_id", "day").agg(
         F.count(F.lit(1)).alias("impressions"),
-        F.count("in_flight").alias("in_flight"),
+        F.count_if(F.coalesce(inside, F.lit(False))).alias("in_flight"),
     )
     days = per_day.select("campaign_id", "day")
     day_start = F.col("day").cast("timestamp_ntz")
