@@ -285,7 +285,7 @@ def late_arrival_profile(deliveries: DataFrame, sessions: DataFrame) -> DataFram
 
     def profile(df: DataFrame, source: str, event_col: str) -> DataFrame:
         lag = epoch_micros("partition_ts") - epoch_micros(event_col)
-        return df.distinct().select(day_of(event_col).alias("day"), lag.alias("lag")).groupBy("day").agg(
+        return df.select(day_of(event_col).alias("day"), lag.alias("lag")).groupBy("day").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("lag") < HOUR_MICROS).alias("within_hour"),
             F.count_if(F.col("lag") < DAY_MICROS).alias("within_day"),
@@ -294,8 +294,10 @@ def late_arrival_profile(deliveries: DataFrame, sessions: DataFrame) -> DataFram
         ).select(F.lit(source).alias("source"), "day", "rows", "within_hour", "within_day",
                  "later", "max_lag_hours")
 
-    return profile(deliveries, "delivery", "event_ts").unionByName(
-        profile(sessions, "session", "start_ts")
+    # Rows sharing a delivery id are copies, so one row per id is the
+    # distinct row set without hashing whole rows; sessions have no key.
+    return profile(deliveries.dropDuplicates(["delivery_id"]), "delivery", "event_ts").unionByName(
+        profile(sessions.distinct(), "session", "start_ts")
     )
 
 
