@@ -106,6 +106,59 @@ def _rollup_writer(path: str, keys: list[str], sums: dict[str, str] | None = Non
     return run
 
 
+COMPACT_EVERY = 32
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the committed partitions under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("batch_id=")
+    )
+
+
+def read_rollup(
+    spark: SparkSession, path: str, keys: list[str], sums: list[str], compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """The partials at ``path``, compacted when enough batches have piled up.
+
+    A compaction sums the latest snapshot and the batches after it by
+    ``keys`` and writes the result as partition ``batch_id = -(K + 1)``, K
+    being the newest batch it covers (batch ids start at 0).  Readers take the newest snapshot plus the
+    batches after it, so nothing is deleted and a stop between the two
+    steps changes no result.
+    """
+    ids = _batch_ids(spark, path)
+    if not ids:
+        schema = ", ".join([f"{k} string" for k in keys] + [f"{c} long" for c in sums])
+        return spark.createDataFrame([], schema)
+    snapshots = [-i - 1 for i in ids if i < 0]
+    covered = max(snapshots) if snapshots else -1
+    newer = [i for i in ids if i > covered]
+
+    def current(upto: int) -> DataFrame:
+        df = spark.read.parquet(path)
+        keep = F.col("batch_id") > F.lit(upto)
+        if upto >= 0:
+            keep = keep | (F.col("batch_id") == F.lit(-upto - 1))
+        return df.filter(keep)
+
+    if len(newer) >= compact_every:
+        top = max(newer)
+        snap = current(covered).filter(F.col("batch_id") <= F.lit(top)).groupBy(*keys).agg(
+            *[F.sum(c).alias(c) for c in sums]
+        )
+        _partial_writer(path)(snap, -top - 1)
+        covered = top
+    return current(covered).drop("batch_id")
+
+
 def _paths(spark: SparkSession, name: str, base_dir: str, root: str | None) -> tuple[str, str]:
     base = source_table_path(spark, name, base_dir, root)
     return f"{base}/data", f"{base}/_checkpoint"
@@ -137,7 +190,10 @@ def delivery_stream_dedup(spark: SparkSession, base_dir: str, root: str | None =
     return spark.read.schema(TABLES["ad_deliveries"]).parquet(data).select(*cols)
 
 
-def stream_campaign_reach(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_campaign_reach(
+    spark: SparkSession, base_dir: str, root: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Running impressions and reach per campaign over all time."""
     prepare(spark)
     _state_store(spark)
@@ -145,13 +201,17 @@ def stream_campaign_reach(spark: SparkSession, base_dir: str, root: str | None =
     stream = _impression_stream(spark, base_dir).select("campaign_id", first_device().alias("device_id"))
     _run(stream.writeStream.foreachBatch(_rollup_writer(data, ["campaign_id", "device_id"]))
          .option("checkpointLocation", ckpt))
-    per_device = spark.read.parquet(data).groupBy("campaign_id", "device_id").agg(F.sum("n").alias("n"))
+    partials = read_rollup(spark, data, ["campaign_id", "device_id"], ["n"], compact_every)
+    per_device = partials.groupBy("campaign_id", "device_id").agg(F.sum("n").alias("n"))
     return per_device.groupBy("campaign_id").agg(
         F.sum("n").cast("long").alias("impressions"), F.count("device_id").alias("reach")
     )
 
 
-def stream_hourly_impressions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_hourly_impressions(
+    spark: SparkSession, base_dir: str, root: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Impressions and devices per campaign and event hour, two-day lateness allowance.
 
     A row counts only if it landed at most 48 hours after its event, a rule
@@ -170,15 +230,17 @@ def stream_hourly_impressions(spark: SparkSession, base_dir: str, root: str | No
     )
     _run(stream.writeStream.foreachBatch(_rollup_writer(data, ["campaign_id", "hour", "device_id"]))
          .option("checkpointLocation", ckpt))
-    per_device = spark.read.parquet(data).groupBy("campaign_id", "hour", "device_id").agg(
-        F.sum("n").alias("n")
-    )
+    partials = read_rollup(spark, data, ["campaign_id", "hour", "device_id"], ["n"], compact_every)
+    per_device = partials.groupBy("campaign_id", "hour", "device_id").agg(F.sum("n").alias("n"))
     return per_device.groupBy("campaign_id", "hour").agg(
         F.sum("n").cast("long").alias("impressions"), F.count("device_id").alias("devices")
     )
 
 
-def stream_app_minutes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def stream_app_minutes(
+    spark: SparkSession, base_dir: str, root: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """Hourly sessions and viewing minutes per app, two-day lateness allowance."""
     prepare(spark)
     _state_store(spark)
@@ -194,7 +256,8 @@ def stream_app_minutes(spark: SparkSession, base_dir: str, root: str | None = No
     )
     _run(stream.writeStream.foreachBatch(_rollup_writer(data, ["app_id", "hour"], {"minutes": "minutes"}))
          .option("checkpointLocation", ckpt))
-    return spark.read.parquet(data).groupBy("app_id", "hour").agg(
+    partials = read_rollup(spark, data, ["app_id", "hour"], ["n", "minutes"], compact_every)
+    return partials.groupBy("app_id", "hour").agg(
         F.sum("n").cast("long").alias("sessions"), F.sum("minutes").cast("long").alias("minutes")
     )
 

@@ -59,6 +59,24 @@ def test_stream_reach_matches_batch_across_restarts(spark, base_dir):
     assert_same_rows(spark_rows(out), spark_rows(batch.select(*out.columns)))
 
 
+def test_compacted_stream_partials_keep_results(spark, base_dir):
+    land, steps = _landing(base_dir, ["ad_deliveries", "app_sessions"], 3)
+    root = tempfile.mkdtemp(prefix="adscope-stream-")
+    for step in steps:
+        step()
+        reach = spark_rows(S.stream_campaign_reach(spark, land, root=root, compact_every=1))
+        minutes = spark_rows(S.stream_app_minutes(spark, land, root=root, compact_every=2))
+    again = spark_rows(S.stream_campaign_reach(spark, land, root=root, compact_every=1))
+    plain_root = tempfile.mkdtemp(prefix="adscope-stream-")
+    for step in steps:
+        step()
+    expected_reach = spark_rows(S.stream_campaign_reach(spark, land, root=plain_root))
+    expected_minutes = spark_rows(S.stream_app_minutes(spark, land, root=plain_root))
+    assert_same_rows(reach, expected_reach)
+    assert_same_rows(again, expected_reach)
+    assert_same_rows(minutes, expected_minutes)
+
+
 def test_stream_dedup_and_hourly_match_batch(spark, base_dir):
     land, steps = _landing(base_dir, ["ad_deliveries"], 2)
     root = tempfile.mkdtemp(prefix="adscope-stream-")
