@@ -113,15 +113,30 @@ def order_details(sales_orders: DataFrame, requests: DataFrame) -> DataFrame:
 def order_revision_history(sales_orders: DataFrame) -> DataFrame:
     """Validity interval of every distinct order revision.
 
-    ``valid_to`` is the next greater revision time of the same order.  The
-    window runs over distinct (order, time) pairs only, then joins back.
+    ``valid_to`` is the next greater revision time of the same order.  It is
+    found in two small windows rather than one per order: the next time
+    within the same order and day, else the first time of the order's next
+    day with revisions.  An order with a third of all revisions is thus
+    spread over one task per day, and the per-order window only sees one
+    row per day.
     """
     rows = sales_orders.filter(
         F.col("order_id").isNotNull() & F.col("modified_at").isNotNull()
     ).select(*ORDER_COLUMNS, "modified_at").distinct()
-    times = rows.select("order_id", "modified_at").distinct()
-    w = Window.partitionBy("order_id").orderBy("modified_at")
-    nxt = times.withColumn("valid_to", F.lead("modified_at").over(w))
+    times = rows.select("order_id", "modified_at").distinct().withColumn(
+        "day", F.to_date("modified_at")
+    )
+    within_day = Window.partitionBy("order_id", "day").orderBy("modified_at")
+    next_in_day = times.withColumn("next_in_day", F.lead("modified_at").over(within_day))
+    days = times.groupBy("order_id", "day").agg(F.min("modified_at").alias("first_of_day"))
+    by_day = Window.partitionBy("order_id").orderBy("day")
+    next_day = days.withColumn("next_day_first", F.lead("first_of_day").over(by_day)).select(
+        "order_id", "day", "next_day_first"
+    )
+    nxt = next_in_day.join(next_day, ["order_id", "day"]).select(
+        "order_id", "modified_at",
+        F.coalesce("next_in_day", "next_day_first").alias("valid_to"),
+    )
     return rows.join(nxt, ["order_id", "modified_at"]).select(
         *ORDER_COLUMNS,
         F.col("modified_at").alias("valid_from"),

@@ -300,3 +300,23 @@ def test_identity_clusters_match_union_find(spark):
             kind, value = m.split(":", 1)
             expected[(kind, value)] = (label, len(members))
     assert out == expected
+
+
+def test_revision_history_crosses_days_and_keeps_ties(spark):
+    so = rows(spark, SC.SALES_ORDERS, [
+        (1, "a", None, None, None, T(2024, 1, 1, 10)),
+        (1, "b", None, None, None, T(2024, 1, 1, 12)),
+        (1, "c", None, None, None, T(2024, 1, 3, 9)),
+        (1, "d", None, None, None, T(2024, 1, 3, 9)),
+        (2, "x", None, None, None, T(2024, 1, 2)),
+        (2, "x", None, None, None, None),
+    ])
+    out = {(r.order_id, r.order_name): (r.valid_to, r.is_current)
+           for r in C.order_revision_history(so).collect()}
+    assert out == {
+        (1, "a"): (T(2024, 1, 1, 12), False),
+        (1, "b"): (T(2024, 1, 3, 9), False),
+        (1, "c"): (None, True),
+        (1, "d"): (None, True),
+        (2, "x"): (None, True),
+    }
