@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,25 +37,32 @@ _FIELDS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "off
 class _WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    For a tokenizer that drops white space and never joins across it, the ids
-    of a text are those of its words in turn.
+    For a tokenizer that lower-cases, drops white space and never joins across
+    it, the ids of a text are those of its words in turn.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._memo: dict[str, bytes] = {}
+        self._memo: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: list[str]) -> None:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids, owners = _packed(found.ids), found.word_ids
-        if None in owners:  # a special token written out in a text
-            self._memo.update((w, self._whole(w)) for w in words)
-            return
-        ends = 4 * np.cumsum(np.bincount(np.array(owners, np.int64), minlength=len(words)))
-        start = 0
-        for word, end in zip(words, ends.tolist()):
-            self._memo[word] = ids[start:end]
-            start = end
+        """Remember words by their plain forms, most of which are known already."""
+        memo = self._memo
+        forms = {w: _plain(w) for w in words}
+        new = list({f for pair in forms.values() for f in pair if f not in memo})
+        if new:
+            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, owners = _packed(found.ids), found.word_ids
+            if None in owners:  # a special token written out in a text
+                memo.update((w, self._whole(w)) for w in new)
+            else:
+                ends = 4 * np.cumsum(np.bincount(np.array(owners, np.int64), minlength=len(new)))
+                start = 0
+                for word, end in zip(new, ends.tolist()):
+                    memo[word] = ids[start:end]
+                    start = end
+        for word, (first, last) in forms.items():
+            memo[word] = memo[first] + memo[last]
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -67,12 +75,25 @@ class _WordEncoder:
             return self._whole(text)
         words = text.split()
         if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        memo = self._memo
-        new = [w for w in set(words) if w not in memo]
-        if new:
-            self._learn(new)
-        return b"".join([memo[w] for w in words])
+            self._memo = {"": b""}
+        parts = [self._memo.get(w) for w in words]
+        if None in parts:
+            self._learn([w for w, ids in dict(zip(words, parts)).items() if ids is None])
+            parts = [self._memo[w] for w in words]
+        return b"".join(parts)
+
+
+def _plain(word: str) -> tuple[str, str]:
+    """A word's letters in lower case, and the punctuation at its end.
+
+    The tokenizer lower-cases and parts letters from marks itself, so the two
+    parts have the ids of the word.  Words of other kinds stay whole, and so do
+    those with a letter whose lower case depends on its neighbours.
+    """
+    stem = word.rstrip(string.punctuation)
+    if stem.isalpha() and "Σ" not in stem:
+        return stem.lower(), word[len(stem) :]
+    return word, ""
 
 
 def _packed(ids: list[int]) -> bytes:
