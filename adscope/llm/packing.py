@@ -23,7 +23,7 @@ END_ID = 1
 # Partitions whose leftover windows are merged together.  A merge group holds
 # at most this many times OPEN_WINDOWS windows, however large the corpus is.
 _MERGED_PARTITIONS = 64
-_MEMO_WORDS = 600_000
+_MEMO_WORDS = 1_200_000
 _ROWS_OUT = 2_000
 _MERGED = 1 << 62
 
