@@ -12,6 +12,8 @@ holding a third of all deliveries is still split across many tasks.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -310,9 +312,9 @@ def campaign_delivered_cost(deliveries: DataFrame, campaigns: DataFrame) -> Data
     out = priced.join(per, "campaign_id", "left").withColumn(
         "impressions", F.coalesce("impressions", F.lit(0)).cast("long")
     )
-    cost = F.round(
-        F.col("impressions").cast("decimal(20,0)") * F.col("unit_cost") / F.lit(1000), 4
-    ).cast("decimal(38,4)")
+    # Multiplying keeps all seven decimal places, so the cost is rounded once.
+    per_impression = F.col("unit_cost") * F.lit(Decimal("0.001"))
+    cost = F.round(F.col("impressions").cast("decimal(15,0)") * per_impression, 4).cast("decimal(38,4)")
     return out.select("campaign_id", "line_item_id", "unit_cost", "impressions", cost.alias("cost"))
 
 

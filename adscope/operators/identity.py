@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adscope.operators.components import connected_components
 from adscope.operators.revision import pick_revision
 
 MAP_COLUMNS = ["hardware_id", "hardware_token", "ad_id", "device_id"]
@@ -95,37 +96,16 @@ def identity_edges(id_map: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def identity_clusters(id_map: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(id_map: DataFrame) -> DataFrame:
     """Connected components of the identity graph, labelled by smallest node.
 
-    Alternating large-star / small-star rounds (Kiveris et al., 2014) run as
-    joins and aggregations over the edge table until no edge changes, after
-    which every node links straight to the smallest node of its component.
-    Each round is a shuffle keyed by node with no per-component collection,
-    so a component that holds a third of all identifiers is still spread
-    over many tasks.  Each round's edges are checkpointed to the shared
-    folder, which cuts the lineage and survives executor loss.  The number
-    of rounds grows with the logarithm of the longest chain.
+    However long a chain of shared identifiers is, all of it is one cluster.
     """
     edges = identity_edges(id_map)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))
-    ).distinct()
-    e = (
-        edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same_edges(e, nxt):
-            e = nxt
-            break
-        e = nxt
-    labels = e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("label"))
+    nodes = edges.select(F.col("dst").alias("node")).distinct()
+    labels = connected_components(edges.toDF("u", "v"))
     assigned = nodes.join(labels, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce("label", "node")).alias("cluster")
+        "node", F.coalesce("component", "node").alias("cluster")
     )
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return assigned.join(sizes, "cluster").select(
@@ -134,41 +114,3 @@ def identity_clusters(id_map: DataFrame, max_rounds: int = 100) -> DataFrame:
         "cluster",
         "size",
     )
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of a node to the node's minimum."""
-    sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (
-        sym.join(mins, "u")
-        .filter(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .unionByName(mins.filter(F.col("m") < F.col("u")).select("u", F.col("m").alias("v")))
-        .distinct()
-    )
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
-    return (
-        e.join(mins, "u")
-        .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
-                F.col("m").alias("v"))
-        .unionByName(mins.select("u", F.col("m").alias("v")))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-    )
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """True when two distinct edge sets are equal, checked in one job.
-
-    A full outer join finds edges on one side only; a count of at most one
-    such edge is all that reaches the driver.
-    """
-    diff = a.withColumn("__a", F.lit(True)).join(
-        b.withColumn("__b", F.lit(True)), ["u", "v"], "full_outer"
-    ).filter(F.col("__a").isNull() | F.col("__b").isNull())
-    return diff.limit(1).count() == 0

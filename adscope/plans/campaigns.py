@@ -114,7 +114,7 @@ def campaign_metadata_report(spark: SparkSession, base_dir: str, prefix: str = D
     """
     prepare(spark)
     report = build_campaign_metadata(Sources(spark, base_dir), prefix, request_ids)
-    return write_table(report, "campaign_metadata_report", root=root)
+    return write_table(report, "campaign_metadata_report", base_dir, (prefix, request_ids), root)
 
 
 # Reference SQL (DuckDB dialect) with the default parameters.

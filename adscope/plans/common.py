@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adscope.session import ensure_utc, shared_dir, table_path
+from adscope.session import ensure_utc, shared_dir, source_table_path
+from adscope.sources.versioned import write_next
 
 # Default report period and country: one week of June 2025 in the US.
 DEFAULT_START = "2025-06-14 00:00:00"
@@ -23,21 +24,14 @@ def prepare(spark: SparkSession) -> None:
 
 
 def write_table(
-    df: DataFrame,
-    name: str,
-    partition_by: list[str] | None = None,
-    root: str | None = None,
+    df: DataFrame, name: str, base_dir: str, parameters: tuple = (), root: str | None = None
 ) -> DataFrame:
-    """Write ``df`` as the named Parquet table, replacing it, and read it back.
+    """Write ``df`` as the named Parquet table and read it back.
 
-    Writing replaces the whole table, so a rerun never appends.  Reading the
-    written files back cuts the lineage: later steps and retries start from
-    the table in the shared folder, not from the inputs.
+    The table belongs to the input folder and the parameters that the job ran
+    with.  A rerun writes its next version and leaves the earlier ones, so
+    results that were read before stay readable.  Reading the written files
+    back cuts the lineage: later steps and retries start from the table in the
+    shared folder, not from the inputs.
     """
-    spark = df.sparkSession
-    path = table_path(spark, name, root)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return spark.read.parquet(path)
+    return write_next(df, source_table_path(df.sparkSession, name, base_dir, root, parameters))

@@ -73,14 +73,23 @@ def universe_daily_table(
     universe = DY.daily_universe(_audiences(src, [country]), country)
     if days is not None:
         universe = universe.filter(F.col("day").isin([str(d) for d in days]))
-    path = source_table_path(spark, "universe_daily_table", base_dir, root)
+    path = source_table_path(spark, "universe_daily_table", base_dir, root, (country,))
+    computed = _days(src).select(F.col("day").cast("string")) if days is None else spark.createDataFrame(
+        [(str(d),) for d in days], "day string"
+    )
+    # A row without a device for each computed day, so that a day that has
+    # become empty loses its old rows too.
+    universe = universe.withColumn("listed", F.lit(True)).unionByName(
+        computed.select(F.col("day").cast(universe.schema["day"].dataType), F.lit(None).cast("string").alias("device_id"),
+                        F.lit(False).alias("listed"))
+    )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         universe.write.mode("overwrite").partitionBy("day").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path).select("day", "device_id")
+    return spark.read.parquet(path).filter("listed").select("day", "device_id")
 
 
 _DAY_AUDIENCES_SQL = """

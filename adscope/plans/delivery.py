@@ -236,7 +236,7 @@ WITH per AS (SELECT campaign_id, count(*) AS impressions FROM ({_IMPRESSIONS_SQL
 priced AS (SELECT DISTINCT campaign_id, line_item_id, unit_cost FROM campaigns
            WHERE upper(trim(rate_type)) = 'CPM' AND unit_cost IS NOT NULL)
 SELECT p.campaign_id, p.line_item_id, p.unit_cost, COALESCE(per.impressions, 0) AS impressions,
-       CAST(round(CAST(COALESCE(per.impressions, 0) AS DECIMAL(38, 4)) * p.unit_cost / 1000, 4)
+       CAST(round(CAST(COALESCE(per.impressions, 0) AS DECIMAL(15, 0)) * p.unit_cost * CAST(0.001 AS DECIMAL(4, 3)), 4)
             AS DECIMAL(38, 4)) AS cost
 FROM priced p LEFT JOIN per USING (campaign_id)
 """

@@ -33,10 +33,12 @@ class _V1Inputs:
         # The universe and the usage rows each feed several joins and totals;
         # they are written once rather than recomputed for every use.
         universe = build_universe_v1(src, start, end, country, dedup)
-        universe = (write_table(universe, "device_universe_v1", root=root) if persist
+        period = (start, end, country)
+        universe = (write_table(universe, "device_universe_v1", base_dir, period, root) if persist
                     else universe.checkpoint())
         usage = build_app_usage(src, start, end, country, app_name, universe, dedup)
-        usage = write_table(usage, "app_usage_report", root=root) if persist else usage.checkpoint()
+        usage = (write_table(usage, "app_usage_report", base_dir, (*period, app_name), root) if persist
+                 else usage.checkpoint())
         self.universe = universe
         self.usage = usage
         self.converters = usage.select("device_id").distinct()
@@ -81,7 +83,10 @@ def campaign_lift_report(
     """
     prepare(spark)
     counts = _counts(spark, base_dir, ["campaign_id"], start, end, country, app_name, root, True)
-    return write_table(L.lift_from_counts(counts, ["campaign_id"]), "campaign_lift_report", root=root)
+    return write_table(
+        L.lift_from_counts(counts, ["campaign_id"]), "campaign_lift_report", base_dir,
+        (start, end, country, app_name), root,
+    )
 
 
 def lift_by_flight(
@@ -149,7 +154,7 @@ class _V2Inputs:
         # The qualifier is settled before any event table is scanned for
         # the universe: its start dates decide how far back the scans reach.
         qualifier = (
-            write_table(qualifier, "lookback_qualifier", root=root) if persist
+            write_table(qualifier, "lookback_qualifier", base_dir, (start, end, country, listed), root) if persist
             else qualifier.checkpoint()
         )
         self.qualifier = qualifier
@@ -158,7 +163,9 @@ class _V2Inputs:
             end, country,
         )
         if persist:
-            universe = write_table(universe, "qualified_universe_v2", root=root)
+            universe = write_table(
+                universe, "qualified_universe_v2", base_dir, (start, end, country, listed), root
+            )
         self.universe = universe
         impressions = L.period_impressions(src.ad_deliveries, start, end, country)
         self.exposures = Q.request_exposures(impressions, self.campaign_ids, universe)
@@ -239,7 +246,7 @@ def request_lift_report(
             "frequency", "exposed_converters", "exposed_conversion_rate", "unexposed_audience",
             "unexposed_converters", "unexposed_conversion_rate", "lift",
         ),
-        "request_lift_report", root=root,
+        "request_lift_report", base_dir, (start, end, country, listed_sellers, app_name), root,
     )
 
 

@@ -36,7 +36,7 @@ def task_failure_alerts(spark: SparkSession, base_dir: str, root: str | None = N
     """Job: each run's status and, for failed runs, message and payload, written as a table."""
     prepare(spark)
     return write_table(M.task_failure_alerts(Sources(spark, base_dir).task_log),
-                       "task_failure_alerts", root=root)
+                       "task_failure_alerts", base_dir, root=root)
 
 
 def webhook_delivery(
@@ -58,7 +58,7 @@ def webhook_delivery(
         "run_id", "run_date", "process_name", "payload", F.lit(target).cast("string").alias("url")
     )
     sent = post_webhooks(outbox, "url", "payload", transport=transport)
-    return write_table(sent, "webhook_delivery", root=root)
+    return write_table(sent, "webhook_delivery", base_dir, root=root)
 
 
 # Reference SQL (DuckDB dialect).

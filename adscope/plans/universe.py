@@ -25,7 +25,7 @@ def identity_map_snapshot(spark: SparkSession, base_dir: str, root: str | None =
     per-ad-id window.  A rerun replaces the table.
     """
     prepare(spark)
-    return write_table(dedup_identity_map(spark, base_dir), "identity_map_snapshot", root=root)
+    return write_table(dedup_identity_map(spark, base_dir), "identity_map_snapshot", base_dir, root=root)
 
 
 def identity_map_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def device_universe_v1(
     src = Sources(spark, base_dir)
     dedup = I.dedup_identity_map(src.device_map).checkpoint()
     universe = build_universe_v1(src, start, end, country, dedup)
-    return write_table(universe, "device_universe_v1", root=root)
+    return write_table(universe, "device_universe_v1", base_dir, (start, end, country), root)
 
 
 # Reference SQL (DuckDB dialect) over views named after the raw tables, with

@@ -41,10 +41,11 @@ def app_usage_report(
     src = Sources(spark, base_dir)
     dedup = I.dedup_identity_map(src.device_map).checkpoint()
     universe = write_table(
-        build_universe_v1(src, start, end, country, dedup), "device_universe_v1", root=root
+        build_universe_v1(src, start, end, country, dedup), "device_universe_v1", base_dir,
+        (start, end, country), root,
     )
     usage = build_app_usage(src, start, end, country, app_name, universe, dedup)
-    return write_table(usage, "app_usage_report", root=root)
+    return write_table(usage, "app_usage_report", base_dir, (start, end, country, app_name), root)
 
 
 def app_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,15 +44,15 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def source_table_path(
-    spark: SparkSession, name: str, base_dir: str, root: str | None = None
+    spark: SparkSession, name: str, base_dir: str, root: str | None = None, parameters: tuple = ()
 ) -> str:
-    """Location of a stateful job's table for one input folder.
+    """Location of a job's table for one input folder and one set of parameters.
 
-    Jobs that merge into their table or keep streaming progress must not
-    mix inputs from different folders, so each folder gets its own table.
+    Runs over other folders or with other parameters have their own tables,
+    so none replaces or mixes with the result of another.
     """
-    tag = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{table_path(spark, name, root)}/source={tag}"
+    of = "\0".join([base_dir.rstrip("/"), *map(str, parameters)])
+    return f"{table_path(spark, name, root)}/source={hashlib.sha1(of.encode('utf-8')).hexdigest()[:12]}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -106,9 +106,6 @@ def _rollup_writer(path: str, keys: list[str], sums: dict[str, str] | None = Non
     return run
 
 
-COMPACT_EVERY = 32
-
-
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the committed partitions under ``path``."""
     jvm = spark.sparkContext._jvm
@@ -124,9 +121,9 @@ def _batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_rollup(
-    spark: SparkSession, path: str, keys: list[str], sums: list[str], compact_every: int = COMPACT_EVERY
+    spark: SparkSession, path: str, keys: list[str], sums: list[str], schema: str
 ) -> DataFrame:
-    """The partials at ``path``, compacted when enough batches have piled up.
+    """The partials at ``path`` in one snapshot, with ``schema`` as their columns.
 
     A compaction sums the latest snapshot and the batches after it by
     ``keys`` and writes the result as partition ``batch_id = -(K + 1)``, K
@@ -136,20 +133,19 @@ def read_rollup(
     """
     ids = _batch_ids(spark, path)
     if not ids:
-        schema = ", ".join([f"{k} string" for k in keys] + [f"{c} long" for c in sums])
         return spark.createDataFrame([], schema)
     snapshots = [-i - 1 for i in ids if i < 0]
     covered = max(snapshots) if snapshots else -1
     newer = [i for i in ids if i > covered]
 
     def current(upto: int) -> DataFrame:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(f"{schema}, batch_id long").parquet(path)
         keep = F.col("batch_id") > F.lit(upto)
         if upto >= 0:
             keep = keep | (F.col("batch_id") == F.lit(-upto - 1))
         return df.filter(keep)
 
-    if len(newer) >= compact_every:
+    if newer:
         top = max(newer)
         snap = current(covered).filter(F.col("batch_id") <= F.lit(top)).groupBy(*keys).agg(
             *[F.sum(c).alias(c) for c in sums]
@@ -159,8 +155,10 @@ def read_rollup(
     return current(covered).drop("batch_id")
 
 
-def _paths(spark: SparkSession, name: str, base_dir: str, root: str | None) -> tuple[str, str]:
-    base = source_table_path(spark, name, base_dir, root)
+def _paths(
+    spark: SparkSession, name: str, base_dir: str, root: str | None, parameters: tuple = ()
+) -> tuple[str, str]:
+    base = source_table_path(spark, name, base_dir, root, parameters)
     return f"{base}/data", f"{base}/_checkpoint"
 
 
@@ -192,7 +190,6 @@ def delivery_stream_dedup(spark: SparkSession, base_dir: str, root: str | None =
 
 def stream_campaign_reach(
     spark: SparkSession, base_dir: str, root: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Running impressions and reach per campaign over all time."""
     prepare(spark)
@@ -201,7 +198,8 @@ def stream_campaign_reach(
     stream = _impression_stream(spark, base_dir).select("campaign_id", first_device().alias("device_id"))
     _run(stream.writeStream.foreachBatch(_rollup_writer(data, ["campaign_id", "device_id"]))
          .option("checkpointLocation", ckpt))
-    partials = read_rollup(spark, data, ["campaign_id", "device_id"], ["n"], compact_every)
+    partials = read_rollup(spark, data, ["campaign_id", "device_id"], ["n"],
+                           "campaign_id long, device_id string, n long")
     per_device = partials.groupBy("campaign_id", "device_id").agg(F.sum("n").alias("n"))
     return per_device.groupBy("campaign_id").agg(
         F.sum("n").cast("long").alias("impressions"), F.count("device_id").alias("reach")
@@ -210,7 +208,6 @@ def stream_campaign_reach(
 
 def stream_hourly_impressions(
     spark: SparkSession, base_dir: str, root: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Impressions and devices per campaign and event hour, two-day lateness allowance.
 
@@ -230,7 +227,8 @@ def stream_hourly_impressions(
     )
     _run(stream.writeStream.foreachBatch(_rollup_writer(data, ["campaign_id", "hour", "device_id"]))
          .option("checkpointLocation", ckpt))
-    partials = read_rollup(spark, data, ["campaign_id", "hour", "device_id"], ["n"], compact_every)
+    partials = read_rollup(spark, data, ["campaign_id", "hour", "device_id"], ["n"],
+                           "campaign_id long, hour timestamp_ntz, device_id string, n long")
     per_device = partials.groupBy("campaign_id", "hour", "device_id").agg(F.sum("n").alias("n"))
     return per_device.groupBy("campaign_id", "hour").agg(
         F.sum("n").cast("long").alias("impressions"), F.count("device_id").alias("devices")
@@ -239,7 +237,6 @@ def stream_hourly_impressions(
 
 def stream_app_minutes(
     spark: SparkSession, base_dir: str, root: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Hourly sessions and viewing minutes per app, two-day lateness allowance."""
     prepare(spark)
@@ -256,7 +253,8 @@ def stream_app_minutes(
     )
     _run(stream.writeStream.foreachBatch(_rollup_writer(data, ["app_id", "hour"], {"minutes": "minutes"}))
          .option("checkpointLocation", ckpt))
-    partials = read_rollup(spark, data, ["app_id", "hour"], ["n", "minutes"], compact_every)
+    partials = read_rollup(spark, data, ["app_id", "hour"], ["n", "minutes"],
+                           "app_id long, hour timestamp_ntz, n long, minutes long")
     return partials.groupBy("app_id", "hour").agg(
         F.sum("n").cast("long").alias("sessions"), F.sum("minutes").cast("long").alias("minutes")
     )
@@ -273,9 +271,12 @@ def stream_universe_by_day(
     """
     prepare(spark)
     _state_store(spark)
-    data, ckpt = _paths(spark, "stream_universe_by_day", base_dir, root)
+    data, ckpt = _paths(
+        spark, "stream_universe_by_day", base_dir, root, (country, exchange_id, seller_id)
+    )
     raw = read_table(spark, base_dir, "device_map")
-    dedup = I.dedup_identity_map(raw)
+    # Ranked once, not again in each micro-batch.
+    dedup = I.dedup_identity_map(raw).checkpoint()
     hm = dedup.select("hardware_token", "device_id").filter(F.col("hardware_token").isNotNull())
     rm = raw.select("hardware_token", "device_id").filter(F.col("hardware_token").isNotNull())
     am = dedup.select(F.col("ad_id").alias("first_ad_id"), "device_id").filter(
@@ -302,7 +303,12 @@ def stream_universe_by_day(
         universe.writeStream.format("parquet").option("path", data)
         .option("checkpointLocation", ckpt).outputMode("append")
     )
-    return spark.read.parquet(data).select("day", "device_id")
+    return spark.read.schema(universe.schema).parquet(data)
+
+
+ALERT_COLUMNS = (
+    "run_id string, run_date date, process_name string, status string, message string, payload string"
+)
 
 
 def stream_task_alerts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -333,7 +339,7 @@ def stream_task_alerts(spark: SparkSession, base_dir: str, root: str | None = No
          .option("checkpointLocation", ckpt))
     latest = Window.partitionBy("run_id").orderBy(F.desc("batch_id"))
     return (
-        spark.read.parquet(alerts_path)
+        spark.read.schema(f"{ALERT_COLUMNS}, batch_id long").parquet(alerts_path)
         .withColumn("rn", F.row_number().over(latest))
         .filter(F.col("rn") == 1)
         .select("run_id", "run_date", "process_name", "status", "message", "payload")

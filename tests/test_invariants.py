@@ -40,9 +40,9 @@ def test_partition_count_does_not_change_results(spark, base_dir):
     assert_same_rows(a, b)
 
 
-def test_salted_join_equals_broadcast_join(spark):
+def test_salted_join_equals_plain_join(spark):
     big = spark.range(2000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c")], "k long, tag string")
-    broadcast = join_small(big, small, ["k"])
-    salted = join_small(big, small, ["k"], max_rows=1, salts=7)
-    assert_same_rows(spark_rows(salted.select("k", "v", "tag")), spark_rows(broadcast.select("k", "v", "tag")))
+    plain = big.join(small, "k")
+    salted = join_small(big, small, ["k"], salts=7)
+    assert_same_rows(spark_rows(salted.select("k", "v", "tag")), spark_rows(plain.select("k", "v", "tag")))

@@ -64,9 +64,9 @@ def test_compacted_stream_partials_keep_results(spark, base_dir):
     root = tempfile.mkdtemp(prefix="adscope-stream-")
     for step in steps:
         step()
-        reach = spark_rows(S.stream_campaign_reach(spark, land, root=root, compact_every=1))
-        minutes = spark_rows(S.stream_app_minutes(spark, land, root=root, compact_every=2))
-    again = spark_rows(S.stream_campaign_reach(spark, land, root=root, compact_every=1))
+        reach = spark_rows(S.stream_campaign_reach(spark, land, root=root))
+        minutes = spark_rows(S.stream_app_minutes(spark, land, root=root))
+    again = spark_rows(S.stream_campaign_reach(spark, land, root=root))
     plain_root = tempfile.mkdtemp(prefix="adscope-stream-")
     for step in steps:
         step()
