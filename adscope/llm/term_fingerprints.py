@@ -142,7 +142,10 @@ def with_successor(docs: DataFrame) -> DataFrame:
     firsts = dealt.groupBy("group").agg(F.min(order).alias("first"))
     before = F.lag("group").over(Window.orderBy("group"))
     last = firsts.agg(F.max("group")).scalar()
-    firsts = firsts.select(F.col("group").alias("own"), "first", F.coalesce(before, last).alias("before"))
+    # Stored, so that its size is known and the texts are not moved to join it.
+    firsts = stored(
+        firsts.select(F.col("group").alias("own"), "first", F.coalesce(before, last).alias("before")), "first-of-group"
+    )
     copies = (
         dealt.join(firsts, F.col("group") == F.col("own"))
         .filter(order.eqNullSafe(F.col("first")))
