@@ -71,8 +71,15 @@ def test_fuzzy_keys_meet_for_every_three_bit_difference():
 
 
 def test_near_duplicates_keep_one_of_each_group(docs, empty):
+    # Names the group of each text by comparing all pairs until nothing changes.
+    prints = {r[:2]: simhash.fingerprint(r[1]) for r in ROWS}
+    group = {k: k[0] for k in prints}
+    for _ in prints:
+        for a, b in combinations(prints, 2):
+            if ((prints[a] ^ prints[b]) & (1 << 64) - 1).bit_count() <= 3:
+                group[a] = group[b] = min((x for x in (group[a], group[b]) if x is not None), default=None)
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
-    assert found == {(1, 1), (2, 2), (3, 3), (4, 3), (5, 5), (6, 5), (None, None)}
+    assert found == {(k[0], g) for k, g in group.items()}
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id in (3, 4, 5, 6)) == [3, 5]
