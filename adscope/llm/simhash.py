@@ -127,13 +127,14 @@ def linking_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[
     returned only where it connects fingerprints not connected so far, so the
     links of a group grow with its members and not with its pairs.
     """
+    bits = prints.view(np.uint64)  # of a signed number, only the magnitude's bits would be counted
     label = np.arange(len(keys))
     left, right = [], []
     at, step = label[:-1], 1
     at = at[keys[at] == keys[at + 1]]
     while len(at):
         to = at + step
-        new = (label[at] != label[to]) & (np.bitwise_count(prints[at] ^ prints[to]) <= max_bits)
+        new = (label[at] != label[to]) & (np.bitwise_count(bits[at] ^ bits[to]) <= max_bits)
         if new.any():
             a, b = at[new], to[new]
             left.append(a)
