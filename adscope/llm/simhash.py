@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import combinations
 
@@ -25,6 +25,10 @@ _GOLAY_BITS, _GOLAY_CHECKS, _GOLAY_GENERATOR = 23, 11, 0b110001110101
 # A 64-bit fingerprint in three segments, each padded to a Golay word.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _HASH_ROWS = 1 << 16
+# Keys with more fingerprints than this are split by finer keys.
+CROWDED = 4_096
+# Three differing bits leave at least five of a fingerprint's eight bytes equal.
+_EQUAL_BYTES = 5
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -151,42 +155,75 @@ def linking_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[
     return np.concatenate([empty, *left]), np.concatenate([empty, *right])
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``(u, v)`` that connect all fingerprints within ``max_bits`` bits.
+def finer_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key for every choice of five bytes, as ``(row, key)``.
 
-    ``prints(fingerprint)`` holds distinct values.  ``max_bits`` is at most 3,
-    the reach of the keys.
+    Fingerprints that differ in at most three bits share a key, like those of
+    ``fuzzy_keys``.  These keys are more, but each holds 40 bits of the
+    fingerprint, so that even a dense group of near copies is spread thinly.
     """
-    if not 0 <= max_bits <= 3:
-        raise ValueError("the keys find fingerprints that differ in at most 3 bits")
+    chosen = list(combinations(range(8), _EQUAL_BYTES))
+    masks = np.array([sum(0xFF << 8 * i for i in places) for places in chosen], np.uint64)
+    # The bytes left out hold the number of the choice, which keeps choices apart.
+    numbers = np.arange(len(chosen), dtype=np.uint64) * np.uint64(0x0101010101010101)
+    keys = prints.view(np.uint64)[:, None] & masks | ~masks & numbers
+    return np.repeat(np.arange(len(prints)), len(chosen)), keys.ravel().view(np.int64)
+
+
+def _keyed(prints: DataFrame, keys_of: Callable) -> DataFrame:
+    """Each fingerprint with all its keys: ``(key, fingerprint)``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             values = b.column(0).to_numpy(zero_copy_only=False)
             for i in range(0, len(values), _HASH_ROWS // 8):
                 part = values[i : i + _HASH_ROWS // 8]
-                row, key = fuzzy_keys(part)
+                row, key = keys_of(part)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(part[row])], ["key", "fingerprint"])
 
+    return prints.select("fingerprint").mapInArrow(emit, "key long, fingerprint long")
+
+
+def _linked(keyed: DataFrame, max_bits: int, crowded: float) -> DataFrame:
+    """Links within each key; members of a crowded key come back with a null ``v``."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = prints = np.zeros(0, np.int64)
+        passing = None
         for b in _then_none(batches):
-            if b is None:
-                cut = len(keys)
-            else:
+            if b is not None:
                 keys = np.concatenate([keys, b.column(0).to_numpy(zero_copy_only=False)])
                 prints = np.concatenate([prints, b.column(1).to_numpy(zero_copy_only=False)])
-                cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if cut:
-                u, v = linking_pairs(keys[:cut], prints[:cut], max_bits)
-                yield pa.RecordBatch.from_arrays([pa.array(prints[u]), pa.array(prints[v])], ["u", "v"])
-                keys, prints = keys[cut:], prints[cut:]
-
-    keyed = prints.select("fingerprint").mapInArrow(emit, "key long, fingerprint long")
-    return (
-        keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
-        .mapInArrow(link, "u long, v long")
-    )
+            if not len(keys):
+                continue
+            values, sizes = np.unique(keys, return_counts=True)
+            # A crowded key is passed on as it arrives, so a task never holds all of it.
+            crowd = np.repeat((sizes > crowded) | (values == passing if passing is not None else False), sizes)
+            passing = int(keys[-1]) if crowd[-1] else None
+            whole = ~crowd & ((keys != keys[-1]) | (b is None))
+            u, v = linking_pairs(keys[whole], prints[whole], max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(prints[whole][u]), pa.array(prints[whole][v])], ["u", "v"])
+            alone = pa.array(prints[crowd])
+            yield pa.RecordBatch.from_arrays([alone, pa.nulls(len(alone), pa.int64())], ["u", "v"])
+            waiting = ~crowd & ~whole
+            keys, prints = keys[waiting], prints[waiting]
+
+    return keyed.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(link, "u long, v long")
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
+    """Links ``(u, v)`` that connect all fingerprints within ``max_bits`` bits.
+
+    ``prints(fingerprint)`` holds distinct values.  ``max_bits`` is at most 3,
+    the reach of the keys.  Fingerprints that share a Golay key with more than
+    ``crowded`` others are compared by finer keys instead, which lose no link
+    either and spread a large group of near copies over many tasks.
+    """
+    if not 0 <= max_bits <= 3:
+        raise ValueError("the keys find fingerprints that differ in at most 3 bits")
+    first = stored(_linked(_keyed(prints, fuzzy_keys), max_bits, crowded), "fingerprint-links")
+    dense = first.filter("v is null").select(F.col("u").alias("fingerprint")).distinct()
+    return first.filter("v is not null").unionByName(_linked(_keyed(dense, finer_keys), max_bits, float("inf")))
 
 
 def _then_none(batches: Iterator) -> Iterator:

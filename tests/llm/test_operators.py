@@ -70,6 +70,32 @@ def test_fuzzy_keys_meet_for_every_three_bit_difference():
     assert {r for r, k in zip(rows.tolist(), keys.tolist()) if k in own} == set(range(len(others)))
 
 
+def test_crowded_keys_lose_no_link(spark):
+    # A dense group: all settings of nine bits, some of them far from each other, and a few strays.
+    places = [0, 7, 15, 22, 30, 41, 50, 58, 63]
+    values = [sum(1 << p for k, p in enumerate(places) if n >> k & 1) for n in range(512) if n.bit_count() % 4 == 0]
+    values += [0xFFFF << 20, 0xFFFF << 20 | 7, 0xFF << 33]
+    prints = np.array(values, np.uint64).view(np.int64).tolist()
+
+    def groups(links):
+        label = {p: p for p in prints}
+        for _ in prints:
+            before = dict(label)
+            for u, v in links:
+                label[u] = label[v] = min(label[u], label[v])
+            if label == before:
+                return label
+
+    def bits(a, b):
+        return ((a ^ b) & (1 << 64) - 1).bit_count()
+
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    want = groups([p for p in combinations(prints, 2) if bits(*p) <= 3])
+    for crowded in (4, 4_096):
+        links = [tuple(r) for r in simhash.fingerprint_links(table, crowded=crowded).collect()]
+        assert all(bits(*p) <= 3 for p in links) and groups(links) == want
+
+
 def test_near_duplicates_keep_one_of_each_group(docs, empty):
     # Names the group of each text by comparing all pairs until nothing changes.
     prints = {r[:2]: simhash.fingerprint(r[1]) for r in ROWS}
