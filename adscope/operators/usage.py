@@ -88,18 +88,6 @@ def app_usage(
     )
 
 
-def app_usage_by_request(resolved: DataFrame, universe_by_request: DataFrame) -> DataFrame:
-    """Sessions of ``resolved`` on each request's universe devices.
-
-    ``universe_by_request`` holds ``request_id, device_id``; a null device
-    never matches.
-    """
-    u = universe_by_request.filter(F.col("device_id").isNotNull()).select("request_id", "device_id")
-    return u.join(resolved, "device_id").select(
-        "request_id", "device_id", "use_time", "session_minutes"
-    ).distinct()
-
-
 def app_daily_usage(sessions: DataFrame, apps: DataFrame, dedup_map: DataFrame) -> DataFrame:
     """Daily sessions, minutes, devices and tokens per app name and country."""
     s = qualifying_sessions(sessions.distinct()).join(

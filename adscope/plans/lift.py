@@ -9,7 +9,7 @@ from adscope.operators import identity as I
 from adscope.operators import lift as L
 from adscope.operators import qualifier as Q
 from adscope.operators import usage as U
-from adscope.functions.columns import LISTED_SELLERS, in_period
+from adscope.functions.columns import LISTED_SELLERS
 from adscope.plans.campaigns import campaign_parts
 from adscope.plans.common import (
     DEFAULT_APP, DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, prepare, write_table,
@@ -138,47 +138,38 @@ def exposed_app_minutes(
 
 
 class _V2Inputs:
-    """Per-request qualifier, v2 universe and exposures, built once."""
+    """Per-request qualifier and the devices of all v2 universes, built once."""
 
-    def __init__(self, spark, base_dir, start, end, country, listed, root=None, persist=False):
+    def __init__(self, spark, base_dir, start, end, country, listed, request_ids=None):
         src = Sources(spark, base_dir)
         self.src = src
-        parts = campaign_parts(src)
+        parts = campaign_parts(src, request_ids=request_ids)
         # Campaign ids and the qualifier hold one row per request and
-        # campaign; they are materialized once because the bounded scans,
-        # the start-date broadcast and the request joins all reuse them.
+        # campaign; the scans' bounds and the request joins reuse them.
         self.campaign_ids = parts.campaign_ids().checkpoint()
-        qualifier = Q.lookback_qualifier(
+        self.qualifier = Q.lookback_qualifier(
             src.ad_deliveries, parts.requests, self.campaign_ids, start, end, country, listed
-        )
-        # The qualifier is settled before any event table is scanned for
-        # the universe: its start dates decide how far back the scans reach.
-        qualifier = (
-            write_table(qualifier, "lookback_qualifier", base_dir, (start, end, country, listed), root) if persist
-            else qualifier.checkpoint()
-        )
-        self.qualifier = qualifier
-        universe = Q.qualified_universe_v2(
-            qualifier, src.hardware_pings, src.ad_deliveries, src.app_opens, src.device_map,
-            end, country,
-        )
-        if persist:
-            universe = write_table(
-                universe, "qualified_universe_v2", base_dir, (start, end, country, listed), root
-            )
-        self.universe = universe
-        impressions = L.period_impressions(src.ad_deliveries, start, end, country)
-        self.exposures = Q.request_exposures(impressions, self.campaign_ids, universe)
+        ).checkpoint()
+        # The start dates decide how far back the event tables are read.
+        self.starts = Q.effective_starts(self.qualifier)
+        self.devices = Q.last_seen_devices(
+            src.hardware_pings, src.ad_deliveries, src.app_opens, src.device_map,
+            min(self.starts, default=start), end, country,
+        ).checkpoint()
+        self.impressions = L.period_impressions(src.ad_deliveries, start, end, country)
+
+    def exposures(self) -> DataFrame:
+        return Q.request_exposures(self.impressions, self.campaign_ids, self.qualifier, self.devices)
 
 
 def lookback_qualifier(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
-    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS,
+    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS, request_ids=None,
 ) -> DataFrame:
     """Per request, whether the universe start moves back thirty days."""
     prepare(spark)
     src = Sources(spark, base_dir)
-    parts = campaign_parts(src)
+    parts = campaign_parts(src, request_ids=request_ids)
     return Q.lookback_qualifier(
         src.ad_deliveries, parts.requests, parts.campaign_ids(), start, end, country, listed_sellers
     )
@@ -186,59 +177,58 @@ def lookback_qualifier(
 
 def qualified_universe_v2(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
-    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS, root: str | None = None,
+    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS, request_ids=None,
+    root: str | None = None,
 ) -> DataFrame:
     """Job: each request's v2 universe from its qualified start, written as a table."""
     prepare(spark)
-    return _V2Inputs(spark, base_dir, start, end, country, listed_sellers, root, True).universe
+    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
+    return write_table(
+        Q.per_request(v.devices, v.qualifier, v.starts), "qualified_universe_v2", base_dir,
+        (start, end, country, listed_sellers, request_ids), root,
+    )
 
 
 def request_reach_in_universe(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
-    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS,
+    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS, request_ids=None,
 ) -> DataFrame:
     """Per request, impressions and reach of its campaigns inside its v2 universe."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers)
-    return Q.request_reach(v.qualifier, v.exposures, v.universe)
+    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
+    return Q.request_reach(v.qualifier, v.exposures(), v.devices, v.starts)
 
 
 def app_usage_in_qualified_universe(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS,
-    app_name: str = DEFAULT_APP,
+    app_name: str = DEFAULT_APP, request_ids=None,
 ) -> DataFrame:
     """Per request, sessions over sixty seconds of one app on its v2 universe devices."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers)
+    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     src = v.src
     resolved = U.resolved_app_sessions(
         src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
         app_name, start, end, country,
     )
-    return U.app_usage_by_request(resolved, v.universe)
+    return Q.per_request(resolved.join(v.devices, "device_id"), v.qualifier, v.starts)
 
 
 def request_lift_report(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS,
-    app_name: str = DEFAULT_APP, root: str | None = None,
+    app_name: str = DEFAULT_APP, request_ids=None, root: str | None = None,
 ) -> DataFrame:
     """Job: per-request lift inside each request's own qualified universe."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, root, True)
+    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     src = v.src
-    dedup = I.dedup_identity_map(src.device_map)
-    sessions = U.qualifying_sessions(
-        src.app_sessions.filter(
-            in_period("partition_ts", start, end)
-            & ((F.col("country") == F.lit(country)) | (F.col("partition_country") == F.lit(country)))
-        )
-    ).join(U.app_ids_named(src.app_catalog, app_name), "app_id", "left_semi")
-    session_devices = sessions.select("hardware_token").distinct().join(
-        dedup.select("hardware_token", "device_id"), "hardware_token"
-    ).select("device_id")
-    counts = Q.request_counts(v.qualifier, v.exposures, v.universe, session_devices)
+    session_devices = U.resolved_app_sessions(
+        src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
+        app_name, start, end, country,
+    )
+    counts = Q.request_counts(v.qualifier, v.exposures(), v.devices, session_devices, v.starts)
     report = L.lift_from_counts(counts, ["request_id", "total_universe", "total_converters"])
     return write_table(
         report.select(
@@ -246,7 +236,8 @@ def request_lift_report(
             "frequency", "exposed_converters", "exposed_conversion_rate", "unexposed_audience",
             "unexposed_converters", "unexposed_conversion_rate", "lift",
         ),
-        "request_lift_report", base_dir, (start, end, country, listed_sellers, app_name), root,
+        "request_lift_report", base_dir,
+        (start, end, country, listed_sellers, app_name, request_ids), root,
     )
 
 

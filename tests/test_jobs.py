@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adscope.operators import campaigns as C
 from adscope.operators import delivery as D
 from adscope.operators import monitoring as M
-from adscope.plans import daily, delivery, ingest, monitoring
+from adscope.plans import daily, delivery, ingest, lift, monitoring
 from adscope.plans.common import DEFAULT_COUNTRY
 from adscope.sources.tables import read_table
 from adscope.streaming import jobs as S
@@ -199,3 +199,18 @@ def test_daily_sizes_cover_every_country_and_day(spark, base_dir, job):
     out = getattr(daily, job)(spark, base_dir)
     days = read_table(spark, base_dir, "hardware_pings").select(F.to_date("partition_ts")).distinct().count()
     assert out.count() >= 3 * days
+
+
+REQUEST_JOBS = [
+    lift.lookback_qualifier, lift.qualified_universe_v2, lift.request_reach_in_universe,
+    lift.request_lift_report, lift.app_usage_in_qualified_universe,
+]
+
+
+@pytest.mark.parametrize("job", REQUEST_JOBS, ids=lambda j: j.__name__)
+def test_one_request_equals_its_rows_of_the_full_run(spark, base_dir, job):
+    full = job(spark, base_dir)
+    one = full.select(F.max("request_id")).first()[0]
+    alone = job(spark, base_dir, request_ids=[one])
+    want = sorted(map(tuple, full.filter(F.col("request_id") == one).collect()), key=repr)
+    assert want and sorted(map(tuple, alone.collect()), key=repr) == want

@@ -46,3 +46,8 @@ def test_period_filters_reach_the_scan(spark, base_dir):
 def test_revision_pick_limits_before_the_shuffle(spark, base_dir):
     text = plan_text(universe.dedup_identity_map(spark, base_dir))
     assert text.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("job", [lift.request_reach_in_universe, lift.app_usage_in_qualified_universe])
+def test_requests_join_their_universe_on_equal_keys(spark, base_dir, job):
+    assert "NestedLoopJoin" not in plan_text(job(spark, base_dir))
