@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adscope.functions.columns import first_device, is_impression
 from adscope.operators.delivery import impressions
 
 # Relative standard deviation of the HyperLogLog++ reach sketches.
@@ -20,7 +21,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_reach_by_campaign(deliveries: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices reached per campaign."""
-    imp = impressions(deliveries).filter(F.col("device_id").isNotNull())
+    # Copies of a delivery add no device, so they need not be removed.
+    imp = deliveries.filter(is_impression() & first_device().isNotNull()).select(
+        "campaign_id", first_device().alias("device_id")
+    )
     return imp.groupBy("campaign_id").agg(
         F.approx_count_distinct("device_id", rsd).cast("double").alias("reach_estimate")
     )
@@ -35,7 +39,7 @@ def approx_frequency_quantiles(
     come from a mergeable quantile sketch, and each is a count actually
     observed.
     """
-    n = impressions(deliveries).filter(F.col("device_id").isNotNull()).groupBy(
+    n = impressions(deliveries, ["campaign_id"]).filter(F.col("device_id").isNotNull()).groupBy(
         "campaign_id", "device_id"
     ).agg(F.count(F.lit(1)).alias("n"))
     q = n.groupBy("campaign_id").agg(

@@ -12,6 +12,7 @@ holding a third of all deliveries is still split across many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -32,16 +33,24 @@ DAY_MICROS = 24 * HOUR_MICROS
 FREQUENCY_BUCKETS = 10
 
 
-def impressions(deliveries: DataFrame) -> DataFrame:
-    """All impressions of the table, one per delivery id, with ``device_id``."""
-    return deliveries.filter(is_impression()).withColumn("device_id", first_device()).dropDuplicates(
-        ["delivery_id"]
-    )
+def impressions(
+    deliveries: DataFrame, columns: Sequence[str] = ("campaign_id", "flight_id", "creative_id", "event_ts")
+) -> DataFrame:
+    """All impressions, one per delivery id: its ``columns`` and ``device_id``.
+
+    Copies are equal, so distinct rows of the needed columns are one per id;
+    Spark finds them by hashing, without sorting the table.
+    """
+    return deliveries.filter(is_impression()).select(
+        "delivery_id", *columns, first_device().alias("device_id")
+    ).distinct()
 
 
 def daily_reach_frequency(deliveries: DataFrame) -> DataFrame:
     """Impressions, reach and frequency per campaign and day of event time."""
-    imp = impressions(deliveries).select("campaign_id", day_of("event_ts").alias("day"), "device_id")
+    imp = impressions(deliveries, ["campaign_id", "event_ts"]).select(
+        "campaign_id", day_of("event_ts").alias("day"), "device_id"
+    )
     return imp.groupBy("campaign_id", "day").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count_distinct("device_id").alias("reach"),
@@ -58,7 +67,9 @@ def cumulative_reach_by_day(deliveries: DataFrame) -> DataFrame:
     Each device is reduced to its first day per campaign, so the running sum
     runs over one row per campaign and day, never per device.
     """
-    imp = impressions(deliveries).select("campaign_id", day_of("event_ts").alias("day"), "device_id")
+    imp = impressions(deliveries, ["campaign_id", "event_ts"]).select(
+        "campaign_id", day_of("event_ts").alias("day"), "device_id"
+    )
     first = (
         imp.filter(F.col("device_id").isNotNull())
         .groupBy("campaign_id", "device_id").agg(F.min("day").alias("day"))
@@ -77,7 +88,8 @@ def cumulative_reach_by_day(deliveries: DataFrame) -> DataFrame:
 
 
 def _per_device_counts(deliveries: DataFrame, *keys: str) -> DataFrame:
-    imp = impressions(deliveries).filter(F.col("device_id").isNotNull())
+    columns = ["campaign_id", "event_ts"] if "day" in keys else ["campaign_id"]
+    imp = impressions(deliveries, columns).filter(F.col("device_id").isNotNull())
     if "day" in keys:
         imp = imp.withColumn("day", day_of("event_ts"))
     return imp.groupBy(*keys, "device_id").agg(F.count(F.lit(1)).alias("n"))
@@ -117,8 +129,8 @@ def campaign_audience_overlap(deliveries: DataFrame) -> DataFrame:
     counts are a self-join of that set on the device, which is an
     equi-join whose per-device fan-out is bounded by the number of campaigns.
     """
-    cd = impressions(deliveries).filter(F.col("device_id").isNotNull()).select(
-        "campaign_id", "device_id"
+    cd = deliveries.filter(is_impression() & first_device().isNotNull()).select(
+        "campaign_id", first_device().alias("device_id")
     ).distinct()
     a = cd.select(F.col("campaign_id").alias("campaign_a"), "device_id")
     b = cd.select(F.col("campaign_id").alias("campaign_b"), "device_id")
@@ -139,7 +151,7 @@ def campaign_audience_overlap(deliveries: DataFrame) -> DataFrame:
 
 def creative_rotation(deliveries: DataFrame) -> DataFrame:
     """Share of each campaign's impressions taken by each creative."""
-    per = impressions(deliveries).groupBy("campaign_id", "creative_id").agg(
+    per = impressions(deliveries, ["campaign_id", "creative_id"]).groupBy("campaign_id", "creative_id").agg(
         F.count(F.lit(1)).alias("impressions")
     )
     totals = per.groupBy("campaign_id").agg(F.sum("impressions").alias("total"))
@@ -153,7 +165,9 @@ def seller_mix_by_campaign(
     deliveries: DataFrame, exchange_id: int = OWNED_EXCHANGE_ID, seller_id: str = OWNED_SELLER_ID
 ) -> DataFrame:
     """Type-1 deliveries per campaign, exchange and seller, flagging owned inventory."""
-    d = deliveries.filter(F.col("type") == 1).dropDuplicates(["delivery_id"])
+    d = deliveries.filter(F.col("type") == 1).select(
+        "delivery_id", "campaign_id", "exchange_id", "seller_id"
+    ).distinct()
     return d.groupBy("campaign_id", "exchange_id", "seller_id").agg(
         F.count(F.lit(1)).alias("impressions")
     ).withColumn(
@@ -172,7 +186,7 @@ def _flight_spans(flights: DataFrame) -> DataFrame:
 
 def campaign_pacing(deliveries: DataFrame, flights: DataFrame) -> DataFrame:
     """Daily impressions per campaign against its flight calendar."""
-    imp = impressions(deliveries).select(
+    imp = impressions(deliveries, ["campaign_id", "flight_id", "event_ts"]).select(
         "campaign_id", "flight_id", "event_ts", day_of("event_ts").alias("day")
     )
     f = flights.select("flight_id", "campaign_id", "flight_start", "flight_end").distinct()
@@ -211,9 +225,7 @@ def deliveries_outside_flight(
     Reasons in order: 'no flight', 'before flight', 'after flight',
     'outside campaign'; the first that applies wins.
     """
-    d = deliveries.select("delivery_id", "campaign_id", "flight_id", "event_ts").dropDuplicates(
-        ["delivery_id"]
-    )
+    d = deliveries.select("delivery_id", "campaign_id", "flight_id", "event_ts").distinct()
     fs = _flight_spans(flights).withColumn("has_flight", F.lit(True))
     cs = campaigns.groupBy("campaign_id").agg(
         F.min("campaign_start").alias("c_lo"), F.max("campaign_end").alias("c_hi")
@@ -236,9 +248,7 @@ def orphan_deliveries(
     deliveries: DataFrame, campaigns: DataFrame, flights: DataFrame, creatives: DataFrame
 ) -> DataFrame:
     """Deliveries referencing campaigns, flights or creatives missing from lookups."""
-    d = deliveries.select("delivery_id", "campaign_id", "flight_id", "creative_id").dropDuplicates(
-        ["delivery_id"]
-    )
+    d = deliveries.select("delivery_id", "campaign_id", "flight_id", "creative_id").distinct()
 
     def missing(kind: str, key: str, lookup: DataFrame) -> DataFrame:
         per_key = d.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -305,7 +315,7 @@ def late_arrival_profile(deliveries: DataFrame, sessions: DataFrame) -> DataFram
 
 def campaign_delivered_cost(deliveries: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Impressions and their cost for each CPM-priced campaign line item."""
-    per = impressions(deliveries).groupBy("campaign_id").agg(F.count(F.lit(1)).alias("impressions"))
+    per = impressions(deliveries, ["campaign_id"]).groupBy("campaign_id").agg(F.count(F.lit(1)).alias("impressions"))
     priced = campaigns.filter(
         (F.upper(F.trim(F.col("rate_type"))) == F.lit("CPM")) & F.col("unit_cost").isNotNull()
     ).select("campaign_id", "line_item_id", "unit_cost").distinct()
@@ -330,5 +340,5 @@ def sampled_deliveries(deliveries: DataFrame, rate: float = 0.01, seed: int = 42
     return (
         deliveries.filter(u < F.lit(rate))
         .select("delivery_id", "campaign_id", "event_ts", "type", "device_ids")
-        .dropDuplicates(["delivery_id"])
+        .distinct()
     )

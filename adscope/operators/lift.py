@@ -33,7 +33,7 @@ LIFT_COLUMNS = [
 def period_impressions(deliveries: DataFrame, start, end, country: str) -> DataFrame:
     """Impressions of a period and device country, one row per delivery id.
 
-    Repeated deliveries are exact copies, so keeping one per id is exact.
+    Repeated deliveries are exact copies, so distinct rows are one per id.
     Inventory is not tested.
     """
     return (
@@ -46,7 +46,7 @@ def period_impressions(deliveries: DataFrame, start, end, country: str) -> DataF
             "delivery_id", "campaign_id", "flight_id", "creative_id", "event_ts",
             first_device().alias("device_id"),
         )
-        .dropDuplicates(["delivery_id"])
+        .distinct()
     )
 
 

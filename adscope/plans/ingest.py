@@ -60,6 +60,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
+def within_days(existing: DataFrame, new_rows: DataFrame, day_col: str = "day") -> DataFrame:
+    """Rows of ``existing`` from the first to the last day of ``new_rows``.
+
+    The days are read first and stand in the filter as values, so Spark lists
+    and reads only the partitions between them.
+    """
+    day = F.col(day_col)
+    first, last, undated = new_rows.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
+    between = day.between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
+    return existing.filter(between | day.isNull() if undated else between)
+
+
 def merge_into_days(
     new_rows: DataFrame, path: str, key: Sequence[str], day_col: str = "day", null_safe: bool = False
 ) -> DataFrame:
@@ -76,8 +88,9 @@ def merge_into_days(
     if _exists(spark, path):
         existing = spark.read.schema(schema).parquet(path)
         touched = fresh.select(day_col).distinct()
-        current = existing.join(
-            touched, existing[day_col].eqNullSafe(touched[day_col]), "left_semi"
+        near = within_days(existing, new_rows, day_col)
+        current = near.join(
+            touched, near[day_col].eqNullSafe(touched[day_col]), "left_semi"
         ).select(*fresh.columns)
         if null_safe:
             added = _null_safe_anti(fresh, current, key)

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from adscope.plans import campaigns, daily, delivery, lift, monitoring, universe, usage
+from adscope.plans import campaigns, daily, delivery, ingest, lift, monitoring, universe, usage
 
 LAZY_JOBS = [
     universe.dedup_identity_map, universe.hardware_device_audience,
@@ -51,3 +51,17 @@ def test_revision_pick_limits_before_the_shuffle(spark, base_dir):
 @pytest.mark.parametrize("job", [lift.request_reach_in_universe, lift.app_usage_in_qualified_universe])
 def test_requests_join_their_universe_on_equal_keys(spark, base_dir, job):
     assert "NestedLoopJoin" not in plan_text(job(spark, base_dir))
+
+
+def test_merges_read_only_the_days_of_the_batch(spark, tmp_path):
+    days = spark.sql("SELECT id, date_add(DATE'2025-06-01', int(id)) AS day FROM range(9)")
+    days.write.partitionBy("day").parquet(str(tmp_path / "days"))
+    near = ingest.within_days(spark.read.parquet(str(tmp_path / "days")), days.filter("id in (3, 5)"))
+    pruned = [line for line in plan_text(near).splitlines() if line.startswith("PartitionFilters")]
+    assert "2025-06-04" in pruned[0] and "2025-06-06" in pruned[0]
+    assert sorted(r.id for r in near.collect()) == [3, 4, 5]
+
+
+@pytest.mark.parametrize("job", [delivery.daily_reach_frequency, delivery.campaign_delivered_cost])
+def test_deliveries_are_deduplicated_without_sorting(spark, base_dir, job):
+    assert "SortAggregate" not in plan_text(job(spark, base_dir))
