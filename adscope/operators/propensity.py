@@ -25,7 +25,7 @@ FEATURES = [
     "hist_impressions", "hist_campaigns", "hist_opens", "hist_open_apps",
     "hist_sessions", "hist_minutes", "hist_apps", "hist_target_minutes",
 ]
-# Propensity strata: scores are cut into this many equal-width bins.
+# Propensity strata: scores are cut into this many bins of about equal size.
 STRATA = 10
 
 
@@ -138,24 +138,26 @@ def propensity_adjusted_lift(
     """Per campaign, lift after matching exposed and unexposed devices by propensity.
 
     One model learns each device's propensity to be exposed (to any
-    campaign) from its past viewing.  Devices are cut into ``strata``
-    score bins; within a bin exposed and unexposed devices watched alike.
+    campaign) from its past viewing.  Devices are cut at score quantiles into
+    up to ``strata`` bins; within one, exposed and unexposed devices watched
+    alike.
     A campaign's expected unexposed rate weights each bin's unexposed
     conversion rate by the campaign's exposed devices in that bin.
     """
-    exposed_any = exposures_in_universe(impressions, universe).select("device_id").distinct()
+    per_campaign = (
+        exposures_in_universe(impressions, universe).select("campaign_id", "device_id").distinct().checkpoint()
+    )
+    exposed_any = per_campaign.select("device_id").distinct()
     labelled = features.join(exposed_any.withColumn("exposed", F.lit(1)), "device_id", "left").withColumn(
         "exposed", F.coalesce("exposed", F.lit(0))
     )
     conv = converters.select("device_id").distinct().withColumn("converted", F.lit(1))
     scored = fit_and_score(labelled, "exposed").join(conv, "device_id", "left").select(
-        "device_id",
-        F.least(F.floor(F.col("score") * strata), F.lit(strata - 1)).cast("int").alias("stratum"),
-        F.coalesce("converted", F.lit(0)).alias("converted"),
-    )
-    per_campaign = (
-        exposures_in_universe(impressions, universe).select("campaign_id", "device_id").distinct()
-    )
+        "device_id", "score", F.coalesce("converted", F.lit(0)).alias("converted")
+    ).checkpoint()
+    cuts = sorted(set(scored.approxQuantile("score", [i / strata for i in range(1, strata)], 0.001)))
+    below = F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda c: c < F.col("score"))
+    scored = scored.select("device_id", F.size(below).alias("stratum"), "converted")
     exposed = per_campaign.join(scored, "device_id")
     exp_strata = exposed.groupBy("campaign_id", "stratum").agg(
         F.count(F.lit(1)).alias("n_exp"), F.sum("converted").alias("conv_exp")
@@ -175,14 +177,9 @@ def propensity_adjusted_lift(
         F.sum(F.col("n_exp") * F.col("rate_unexp")).alias("expected_converters"),
         F.sum(F.when(F.col("rate_unexp").isNotNull(), F.col("n_exp"))).alias("matched_devices"),
     )
-    naive = per_campaign.join(scored, "device_id").groupBy("campaign_id").agg(
-        F.sum("converted").alias("c")
-    )
     totals_n = scored.agg(F.count(F.lit(1))).scalar()
     totals_c = scored.agg(F.sum("converted")).scalar()
-    out = agg.join(naive, "campaign_id").withColumns(
-        {"n_total": totals_n, "c_total": totals_c}
-    )
+    out = agg.withColumns({"n_total": totals_n, "c_total": totals_c})
     exposed_rate = F.try_divide(F.col("exposed_converters").cast("double"), F.col("exposed_devices").cast("double"))
     matched_rate = F.try_divide(F.col("expected_converters"), F.col("matched_devices").cast("double"))
     naive_unexp = F.try_divide(
