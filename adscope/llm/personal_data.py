@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from adscope.llm.storage import corpus_table, stored
 
 MIN_DISCLOSURE = 0.9
-MIN_CONTEXTS = 5
+# Texts that each term is taken to have beyond those seen, with values as frequent
+# there as anywhere.
+SMOOTHING = 0.5
 CONTEXT_CHARS = 80
 
 # Patterns of protected values, in the order in which spans are listed.  They
@@ -96,56 +98,57 @@ def _key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("version")]
 
 
-def revealing_terms(
-    docs: DataFrame, spans: DataFrame, min_disclosure: float, min_contexts: int
-) -> DataFrame:
+def revealing_terms(docs: DataFrame, spans: DataFrame, min_disclosure: float) -> DataFrame:
     """Uses of terms that reveal a protected value: ``(doc_id, version, terms)``.
 
     A term's disclosure of a value is the share of the value's information,
     ``-log p(value)``, that is gained by seeing the term: one if the value is
     certain then, zero if it is as likely as before.  Probabilities are shares
-    of documents.  Terms count as used with a value within CONTEXT_CHARS of
-    it, and only if that happens in ``min_contexts`` different surroundings,
-    so copies of one passage prove nothing.
+    of different texts, smoothed by SMOOTHING, so a rare value counts like a
+    frequent one.  Terms count as used with a value within CONTEXT_CHARS of
+    it.  Texts in which both stand in equal surroundings count as one, so
+    copies of a passage prove no more than the passage.
     """
-    mentions = spans.select("doc_id", "version", F.explode("near").alias("m"))
-    values = mentions.select("doc_id", "version", "m.value").distinct().groupBy("value").count()
+    mentions = spans.select("version", F.explode("near").alias("m"))
+    values = mentions.groupBy("m.value").agg(F.count_distinct("version").alias("with_value"))
     pairs = (
         mentions.select(
-            "doc_id", "version", F.col("m.value").alias("value"), F.xxhash64("m.around").alias("around"),
+            "version", F.col("m.value").alias("value"), F.xxhash64("m.around").alias("around"),
             F.explode(_terms(F.col("m.around"))).alias("term"),
         )
-        .groupBy("term", "value", "around").agg(F.count_distinct(F.struct("doc_id", "version")).alias("n"))
-        .groupBy("term", "value").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("together"))
-        .filter(F.col("contexts") >= min_contexts)
+        .groupBy("term", "value")
+        .agg(F.count_distinct("around").alias("contexts"), F.count_distinct("version").alias("together"))
     )
-    pairs = stored(
-        pairs.join(values.withColumnRenamed("count", "with_value"), "value"), "terms-near-values"
+    pairs = stored(pairs.join(values, "value"), "terms-near-values")
+    # Each copy of a text counts for its share.  Only copied texts are listed.
+    copies = stored(
+        spans.groupBy("version").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"), "copied-texts"
     )
-    # The candidates are a stored table of known size, so Spark sends them to
-    # the documents' words if they are few, and only else moves the words.
-    uses = stored(
-        docs.select(*_key(), F.explode(_terms(F.col("text"))).alias("term"))
-        .join(pairs.select("term").distinct(), "term"),
-        "term-uses",
+    words = docs.select(*_key(), _terms(F.col("text")).alias("terms"))
+    with_term = (
+        words.join(copies, "version", "left")
+        .select(F.explode("terms").alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+        .groupBy("term").agg(F.round(F.sum("share")).alias("with_term"))
     )
-    total = spans.count()
-    with_term = uses.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    known = F.log(F.least(F.col("together") / F.col("with_term"), F.lit(1.0)))
-    before = F.log(F.col("with_value") / F.lit(float(max(total, 1))))
-    strong = (
+    total = spans.select("version").distinct().count()
+    before = F.col("with_value") / F.lit(float(max(total, 1)))
+    seen = F.least("contexts", "together")
+    without = F.greatest(F.col("with_term") - F.col("together"), F.lit(0.0))
+    after = (seen + SMOOTHING * before) / (seen + without + SMOOTHING)
+    # A stored table of known size, so Spark sends the terms to the documents'
+    # words if they are few, and only else moves the words.
+    strong = stored(
         pairs.join(with_term, "term")
-        .filter((before < 0) & (1 - known / before >= min_disclosure))
-        .select("term").distinct()
-    )
-    return uses.join(strong, "term").groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set("term")).alias("terms")
+        .filter((before < 1) & (1 - F.log(after) / F.log(before) >= min_disclosure))
+        .select("term").distinct(),
+        "strong-terms",
     )
+    return words.select("doc_id", "version", F.explode("terms").alias("term")).join(strong, "term").groupBy(
+        "doc_id", "version"
+    ).agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
-def find_personal_data(
-    docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE, min_contexts: int = MIN_CONTEXTS
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """Spans of personal data in every whole text: ``(doc_id, version, spans)``.
 
     Protected values are e-mail and IP addresses, payment cards and telephone
@@ -173,7 +176,7 @@ def find_personal_data(
         ),
         "protected-values",
     )
-    terms = stored(revealing_terms(docs, base, min_disclosure, min_contexts), "revealing-terms")
+    terms = stored(revealing_terms(docs, base, min_disclosure), "revealing-terms")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     named = terms.toDF("of_id", "of_version", "terms")
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))

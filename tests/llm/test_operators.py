@@ -219,6 +219,17 @@ def test_terms_that_reveal_a_value_are_marked(spark):
     assert found[100] == []
 
 
+def test_terms_that_reveal_a_value_used_once_are_marked(spark, base_dir):
+    # Made-up people: an address that occurs in one text, and in a copy of it.
+    rows = [(i, "ask zorblat about the weather, write to z@x.example about the report") for i in (0, 1)]
+    rows += [(100 + i, f"report about the weather, ask or write to number {i}") for i in range(300)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in found.collect()}
+    assert got[0] == got[1] == [("email", "z@x.example"), ("term", "zorblat")] and got[100] == []
+    real = personal_data.document_personal_data(spark, base_dir)
+    assert real.filter(F.col("spans").contains("term:")).count() > 0
+
+
 def test_term_fingerprints_follow_the_text(docs, empty):
     rows = term_fingerprints.compare_edits(docs).collect()
     assert len(rows) == len(ROWS)
