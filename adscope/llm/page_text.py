@@ -34,51 +34,77 @@ _ASIDE = frozenset(
     "cookie cookies consent gdpr notice alert popup modal overlay dialog newsletter subscribe subscription signup "
     "login comment comments respond reply replies disqus share sharing social related recommended".split()
 )
+# Words that make such a name say what a wrapper has, as in "has-sidebar".
+_HAVING = frozenset("has have with without no open closed".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class _Element:
+    """An open element: its branch in the style tree, and what speaks against its text."""
+
+    __slots__ = ("tag", "branch", "never", "aside", "inside", "wraps")
+
+    def __init__(self, tag: str, branch: str, never: bool, aside: bool, inside: bool):
+        self.tag, self.branch, self.never, self.aside, self.inside = tag, branch, never, aside, inside
+        # Whether it is or holds an article, so that its names say nothing about its text.
+        self.wraps = tag in ("html", "body")
+
+
 class _PageReader(HTMLParser):
     """Reads a page's blocks of text, each with its branch in the style tree."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, int, bool]] = []
-        # Open elements: tag, part of the branch, left out, within an article.
-        self._open: list[tuple[str, str, bool, bool]] = []
+        self._found: list[tuple[list[_Element], str, int]] = []
+        self._open: list[_Element] = []
         self._text: list[str] = []
         self._linked = 0
         self._links = 0
 
+    @property
+    def blocks(self) -> list[tuple[str, str, int, bool]]:
+        return [
+            ("/".join(e.branch for e in path), text, linked, bool(path) and path[-1].inside)
+            for path, text, linked in self._found
+            if not any(e.aside and not e.wraps for e in path)
+        ]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _VOID:
             self._text.append(" ")
             if tag == "hr":
                 self._end_block()
             return
+        aside = self._names_aside(attrs)
         if tag in _INLINE:
             self._links += tag == "a"
-            if not self._names_aside(attrs):
+            if not aside:
                 return
         self._end_block()
-        if any(t == "p" for t, *_ in self._open[-1:]) and tag not in _INLINE:
+        if self._open and self._open[-1].tag == "p" and tag not in _INLINE:
             self._open.pop()
-        _, _, out, inside = self._open[-1] if self._open else ("", "", False, False)
-        inside = inside or tag in _ARTICLE
+        over = self._open[-1] if self._open else _Element("", "", False, False, False)
+        inside = over.inside or tag in _ARTICLE
         names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-        out = out or tag in _NEVER or self._names_aside(attrs) or (tag == "header" and not inside)
-        self._open.append((tag, f"{tag}.{names}" if names else tag, out, inside))
+        never = over.never or tag in _NEVER or (tag == "header" and not inside)
+        # An article within another is a part of it, such as a comment.
+        if tag in _ARTICLE and not never and all(e.tag != "article" for e in self._open):
+            for e in self._open:
+                e.wraps = True
+            aside = False
+        self._open.append(_Element(tag, f"{tag}.{names}" if names else tag, never, aside, inside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._links = max(0, self._links - 1)
         for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
+            if self._open[i].tag == tag:
                 self._end_block()
                 del self._open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
+        if not (self._open and self._open[-1].never):
             self._text.append(data)
             self._linked += len(data) if self._links else 0
 
@@ -88,14 +114,16 @@ class _PageReader(HTMLParser):
 
     @staticmethod
     def _names_aside(attrs: list) -> bool:
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return bool(names) and not _ASIDE.isdisjoint(x.lower() for x in _NAME_PARTS.findall(names))
+        for name in " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split():
+            parts = {x.lower() for x in _NAME_PARTS.findall(name)}
+            if not _ASIDE.isdisjoint(parts) and _HAVING.isdisjoint(parts):
+                return True
+        return False
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            inside = bool(self._open) and self._open[-1][3]
-            self.blocks.append(("/".join(x[1] for x in self._open), text, min(self._linked, len(text)), inside))
+            self._found.append((list(self._open), text, min(self._linked, len(text))))
         self._text, self._linked = [], 0
 
 
@@ -168,7 +196,8 @@ def extract_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_p
 
     Presentation decides first: elements such as menus, forms, scripts and
     footers, and those whose class, id or role names such a part, are left out
-    wherever they stand.  Of the rest, each page loses the branches that are
+    wherever they stand.  Names do not count on an element that is or holds an
+    article, nor where they tell what a wrapper has.  Of the rest, each page loses the branches that are
     unimportant in the style tree of its host.  What remains is joined in page
     order, with white space in a block and between blocks as one space.
 

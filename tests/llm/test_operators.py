@@ -195,6 +195,17 @@ def test_page_text_leaves_out_what_is_beside_the_article(spark):
     assert found == {i: f"Story {i} & more of it" for i in range(8)} | {8: "", 9: "Title Body"}
 
 
+def test_page_text_keeps_articles_in_wrappers_named_after_their_parts():
+    page = (
+        "<html class='no-overlay'><body class='single has-sidebar comments-open'><div class='sidebar-left'>"
+        "<div class='sidebar'>Beside</div><article class='post related'>Story<div class='comments'>"
+        "<article class='comment'>Nice</article></div></article></div></body></html>"
+    )
+    assert [b[1] for b in page_text.text_blocks(page)] == ["Story"]
+    page = "<body id='menu'><div id='content' class='with-sidebar'><p>Story</p></div><div class='sidebar'>Beside</div></body>"
+    assert [b[1] for b in page_text.text_blocks(page)] == ["Story"]
+
+
 def test_personal_data_spans_equal_those_of_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.c%x@d.e", "1.2.3.4.5.6.7.8 é+1 (743) 555-3824", "4111 1111 1111 1111", "@@a@b..c", "1 " * 9_000, "", None]
