@@ -195,15 +195,22 @@ def test_page_text_leaves_out_what_is_beside_the_article(spark):
     assert found == {i: f"Story {i} & more of it" for i in range(8)} | {8: "", 9: "Title Body"}
 
 
+def test_page_text_leaves_out_what_repeats_within_the_article(spark):
+    page = "<main><div>We moved to a new office</div><ul><li><a href=/>Home</a></ul><p>Story {0}</p><p>Told by {0}</p></main>"
+    rows = [(i, "http://site.example/a", page.format(i)) for i in range(8)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i} Told by {i}" for i in range(8)}
+
+
 def test_page_text_keeps_articles_in_wrappers_named_after_their_parts():
     page = (
         "<html class='no-overlay'><body class='single has-sidebar comments-open'><div class='sidebar-left'>"
         "<div class='sidebar'>Beside</div><article class='post related'>Story<div class='comments'>"
         "<article class='comment'>Nice</article></div></article></div></body></html>"
     )
-    assert [b[1] for b in page_text.text_blocks(page)] == ["Story"]
+    assert [b[1] for b in page_text.text_blocks(page) if b[3] >= 1] == ["Story"]
     page = "<body id='menu'><div id='content' class='with-sidebar'><p>Story</p></div><div class='sidebar'>Beside</div></body>"
-    assert [b[1] for b in page_text.text_blocks(page)] == ["Story"]
+    assert [b[1] for b in page_text.text_blocks(page) if b[3] >= 1] == ["Story"]
 
 
 def test_personal_data_spans_equal_those_of_plain_patterns(spark):
