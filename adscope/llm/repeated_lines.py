@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,40 +31,27 @@ def _document_key() -> F.Column:
     ).alias("doc")
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Where runs of lines repeat earlier text: ``(doc, place, lines)``.
+def _repeats_by_size(docs: DataFrame) -> list[DataFrame]:
+    """Runs of 1, 2, 4, ... lines that occur more than once: ``(doc, place, name)``.
 
     This is prefix doubling over sequences of line ids.  A run of 2k lines is
     named by the names of its two halves, so a document's names follow from
-    those of the round before without a shuffle.  Suffixes with an equal name
-    form an interval with a common prefix of that length; all but its first
-    member in document order repeat earlier text.  Only documents that still
-    have a suffix in such an interval go into the next round, and the rounds
-    end when none is left.
-
-    Returns for each suffix the longest such prefix of a length that is a
-    power of two.  Any longer repeated run is covered by two overlapping ones.
+    those of the round before without a shuffle.  Only documents that still
+    have a run that occurs elsewhere go into the next round, and the rounds end
+    when none is left.
     """
     active = stored(_sequences(docs).distinct(), "line-ids")
     found, size = [], 1
     while True:
         windows = active.select("doc", F.posexplode("names").alias("place", "name"))
         # Written first, so that the join can split the rows of a frequent name.
-        intervals = stored(
-            windows.groupBy("name")
-            .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("first"))
-            .filter("n > 1").drop("n"),
-            "line-intervals",
-        )
-        hits = stored(
-            windows.join(intervals, "name").select(
-                "doc", "place", (F.struct("doc", "place") != F.col("first")).alias("repeats")
-            ),
-            "line-repeats",
+        frequent = stored(
+            windows.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name"), "line-intervals"
         )
-        if hits.isEmpty():
-            break
-        found.append(hits.filter("repeats").select("doc", "place", F.lit(size).alias("lines")))
+        hits = stored(windows.join(frequent, "name").select("doc", "place", "name"), "line-repeats")
+        if found and hits.isEmpty():
+            return found
+        found.append(hits)
         halves = F.transform(
             F.sequence(F.lit(0), F.size("names") - size - 1),
             lambda i: F.xxhash64(F.col("names")[i], F.col("names")[i + size]),
@@ -74,33 +63,65 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             "line-ids",
         )
         size *= 2
-    if not found:
-        return hits.select("doc", "place", F.lit(size).alias("lines"))
-    every = found[0]
-    for part in found[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("doc", "place").agg(F.max("lines").alias("lines"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Where runs of lines repeat earlier text: ``(doc, place, lines)``.
+
+    ``lines`` is the longest prefix that a suffix shares with any earlier one,
+    in document order.  It is put together from runs of falling powers of two.
+    Suffixes with a common prefix form a group.  Those that also share the next
+    run go on as a group of their own; the first of them stays behind as well,
+    to stand for them all where less is shared.  So each suffix comes after
+    another one in a single group only, and the table does not grow with the
+    square of a group.
+    """
+    levels = _repeats_by_size(docs)
+    start = F.struct("doc", "place")
+    state = levels[0].select(
+        "doc", "place", F.lit(0).cast("long").alias("group"), F.lit(0).alias("lines"), F.lit(False).alias("repeats")
+    )
+    for level in reversed(range(len(levels))):
+        following = levels[level].select(F.col("doc").alias("in"), F.col("place").alias("at"), "name")
+        here = (F.col("doc") == F.col("in")) & (F.col("place") + F.col("lines") == F.col("at"))
+        named = stored(state.join(following, here, "left").drop("in", "at"), "line-groups")
+        # Written first, so that the join can split the rows of a frequent name.
+        shared = stored(
+            named.filter("name is not null").groupBy("group", "name")
+            .agg(F.count(F.lit(1)).alias("n"), F.min(start).alias("first")).filter("n > 1").drop("n"),
+            "line-groups-shared",
+        )
+        stays = F.struct("group", "lines", "repeats")
+        goes = F.struct(
+            F.xxhash64("group", "name").alias("group"), (F.col("lines") + (1 << level)).alias("lines"),
+            (start != F.col("first")).alias("repeats"),
+        )
+        steps = (
+            F.when(F.col("first").isNull(), F.array(stays))
+            .when(start == F.col("first"), F.array(stays, goes)).otherwise(F.array(goes))
+        )
+        state = (
+            named.join(shared, ["group", "name"], "left")
+            .select("doc", "place", F.explode(steps).alias("s")).select("doc", "place", "s.*")
+        )
+    return state.filter("repeats").select("doc", "place", "lines")
 
 
 def without_runs(text: str, runs: list, min_words: int) -> str:
     """``text`` without repeated runs of at least ``min_words`` words.
 
-    ``runs`` are ``(place, lines)`` among the lines that are not blank.
-    Overlapping ones form one run.
+    ``runs`` are ``(place, lines)`` among the lines that are not blank.  Each
+    must have the words by itself, whatever it overlaps.
     """
     lines = text.split("\n")
     filled = [i for i, line in enumerate(lines) if line.strip(" ")]
-    merged: list[list[int]] = []
+    words = [0, *accumulate(len(lines[i].split()) for i in filled)]
+    gone, done = set(), 0
     for place, length in sorted(runs):
-        if merged and place < merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], place + length)
-        else:
-            merged.append([place, place + length])
-    gone = set()
-    for start, end in merged:
-        part = filled[start:end]
-        if sum(len(lines[i].split()) for i in part) >= min_words:
-            gone.update(part)
+        end = place + length
+        if words[end] - words[place] >= min_words:
+            gone.update(filled[max(place, done) : end])
+            done = max(done, end)
     return "\n".join(line for i, line in enumerate(lines) if i not in gone)
 
 

@@ -120,6 +120,28 @@ def test_repeated_lines_lose_later_copies(docs, empty):
     assert repeated_lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_repeats_that_overlap_are_no_long_one(spark):
+    # Each pair of neighbouring lines occurs in an earlier text, but no three lines do.
+    lines = [f"short line {i}" for i in range(30)]
+    rows = [(i, "\n".join(lines[i : i + 2])) for i in range(29)] + [(100, "\n".join(lines))]
+    out = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(rows)
+
+
+def test_repeated_runs_are_the_longest_shared_with_earlier_text(spark):
+    rng = np.random.default_rng(3)
+    texts = [[str(x) for x in rng.integers(0, 3, n)] for n in rng.integers(1, 14, 25)] + [["a", "b", "c"] * 4] * 2
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    starts = [(i, p) for i, t in enumerate(texts) for p in range(len(t))]
+    want = {}
+    for k, (i, p) in enumerate(starts):
+        shared = max((len(os.path.commonprefix([texts[i][p:], texts[j][q:]])) for j, q in starts[:k]), default=0)
+        if shared:
+            want[i, p] = shared
+    found = repeated_lines.repeated_runs(table).collect()
+    assert len(found) == len(want) and {(r.doc.doc_id, r.place): r.lines for r in found} == want
+
+
 def test_mix_reads_all_documents_and_meets_its_budget(spark, docs, empty):
     rows = [(i, "one two three four", None, "big" if i < 800 else "small", None, None, None) for i in range(1000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), max_repeats=1.5)
