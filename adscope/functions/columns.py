@@ -17,7 +17,7 @@ OWNED_EXCHANGE_ID = 6
 OWNED_SELLER_ID = "86"
 
 # Sellers whose presence keeps a request's universe at its own start date.
-LISTED_SELLERS = ("86", "88", "1")
+LISTED_SELLERS = ("86", "88", "1", "256027", "237147", "escg8-6k2bc", "amgyk-mxvjr")
 
 DEFAULT_PREFIX = "REQ-"
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adscope.functions.columns import in_period, minutes_crossed, seconds_crossed
+from adscope.functions.columns import day_of, epoch_micros, in_period, minutes_crossed, seconds_crossed
 from adscope.operators.audiences import restrict_to_universe
 
 MIN_SESSION_SECONDS = 60
+HOUR_MICROS = 3_600_000_000
 
 SESSION_BUCKETS = [
     (60, "0-60"),
@@ -70,6 +71,18 @@ def resolved_app_sessions(
     return resolved.select("device_id", "use_time", "session_minutes").distinct()
 
 
+def app_use_days(
+    sessions: DataFrame, apps: DataFrame, dedup_map: DataFrame, app_name: str, country: str
+) -> DataFrame:
+    """Days on which each device has a qualifying session of one named app, by partition time."""
+    here = (F.col("country") == F.lit(country)) | (F.col("partition_country") == F.lit(country))
+    tokens = qualifying_sessions(sessions.filter(here)).join(
+        app_ids_named(apps, app_name), "app_id", "left_semi"
+    ).select("hardware_token", day_of("partition_ts").alias("day")).distinct()
+    m = dedup_map.select("hardware_token", "device_id").filter(F.col("device_id").isNotNull()).distinct()
+    return tokens.join(m, "hardware_token").select("device_id", "day").distinct()
+
+
 def app_usage(
     sessions: DataFrame,
     apps: DataFrame,
@@ -143,6 +156,35 @@ def top_apps_by_devices(
     )
 
 
+def device_viewing_time(sessions: DataFrame, dedup_map: DataFrame) -> DataFrame:
+    """Per device and day, the time covered by sessions and their summed length.
+
+    Sessions are cut at every full hour, in which overlaps are then found.
+    Hours add up to days, since none lies in two of them, and a device with
+    very many sessions is spread over its hours.  Parts that start together
+    are one row by then, with the longest one's end.
+    """
+    hour = F.col("hour") * HOUR_MICROS
+    parts = (
+        sessions.filter(F.col("end_ts") > F.col("start_ts")).distinct()
+        .select("hardware_token", epoch_micros("start_ts").alias("lo"), epoch_micros("end_ts").alias("hi"))
+        .withColumn("hour", F.explode(F.sequence(F.floor(F.col("lo") / HOUR_MICROS), F.floor((F.col("hi") - 1) / HOUR_MICROS))))
+        .select("hardware_token", "hour", F.greatest("lo", hour).alias("lo"), F.least("hi", hour + HOUR_MICROS).alias("hi"))
+        .groupBy("hardware_token", "hour", "lo").agg(F.max("hi").alias("hi"), F.sum(F.col("hi") - F.col("lo")).alias("summed"))
+    )
+    m = dedup_map.select("hardware_token", "device_id").filter(F.col("device_id").isNotNull()).distinct()
+    earlier = Window.partitionBy("device_id", "hour").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    covered_before = F.coalesce(F.max("hi").over(earlier), F.col("lo"))
+    day = day_of(F.timestamp_add("HOUR", F.col("hour"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    return (
+        parts.join(m, "hardware_token")
+        .withColumn("covered", F.greatest(F.lit(0), F.col("hi") - F.greatest("lo", covered_before)))
+        .groupBy("device_id", day.alias("day"))
+        .agg(*[F.floor(F.sum(c) / 1_000_000).cast("long").alias(name)
+               for c, name in (("covered", "viewing_seconds"), ("summed", "session_seconds"))])
+    )
+
+
 def session_length_bucket() -> F.Column:
     """Length class of a session, including broken ones."""
     secs = seconds_crossed("start_ts", "end_ts")

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adscope.plans import (
-    campaigns, daily, delivery, ingest, lift, monitoring, propensity, universe, usage,
+    attribution, campaigns, clients, daily, delivery, ingest, lift, monitoring, placements, propensity,
+    restatements, universe, usage,
 )
 from adscope.streaming import jobs as streaming
 
@@ -33,6 +34,7 @@ def reports() -> dict[str, Job]:
         "app_usage_report": usage.app_usage_report,
         "app_daily_usage": usage.app_daily_usage,
         "top_apps_by_devices": usage.top_apps_by_devices,
+        "device_viewing_time": usage.device_viewing_time,
         "session_length_histogram": usage.session_length_histogram,
         "resolve_requests": campaigns.resolve_requests,
         "ticket_parse_failures": campaigns.ticket_parse_failures,
@@ -56,7 +58,12 @@ def reports() -> dict[str, Job]:
         "request_reach_in_universe": lift.request_reach_in_universe,
         "request_lift_report": lift.request_lift_report,
         "app_usage_in_qualified_universe": lift.app_usage_in_qualified_universe,
+        "universe_v2_size_by_request": lift.universe_v2_size_by_request,
+        "client_report_batch": clients.client_report_batch,
+        "app_use_attribution": attribution.app_use_attribution,
+        "campaign_audience_export": attribution.campaign_audience_export,
         "daily_reach_frequency": delivery.daily_reach_frequency,
+        "campaign_day_restatements": restatements.campaign_day_restatements,
         "cumulative_reach_by_day": delivery.cumulative_reach_by_day,
         "frequency_distribution": delivery.frequency_distribution,
         "frequency_cap_report": delivery.frequency_cap_report,
@@ -81,6 +88,10 @@ def reports() -> dict[str, Job]:
         "process_failure_rates": monitoring.process_failure_rates,
         "task_failure_alerts": monitoring.task_failure_alerts,
         "webhook_delivery": monitoring.webhook_delivery,
+        "custom_webhook_alerts": monitoring.custom_webhook_alerts,
+        "webhook_retry_report": monitoring.webhook_retry_report,
+        "placement_files_load": placements.placement_files_load,
+        "placement_delivery_report": placements.placement_delivery_report,
         "universe_size_by_day": daily.universe_size_by_day,
         "approx_universe_size": daily.approx_universe_size,
         "universe_source_overlap": daily.universe_source_overlap,
@@ -112,6 +123,7 @@ REFERENCE_SQL: dict[str, str] = {
     "app_usage_report": usage.APP_USAGE_REPORT_SQL,
     "app_daily_usage": usage.APP_DAILY_USAGE_SQL,
     "top_apps_by_devices": usage.TOP_APPS_BY_DEVICES_SQL,
+    "device_viewing_time": usage.DEVICE_VIEWING_TIME_SQL,
     "session_length_histogram": usage.SESSION_LENGTH_HISTOGRAM_SQL,
     "resolve_requests": campaigns.RESOLVE_REQUESTS_SQL,
     "ticket_parse_failures": campaigns.TICKET_PARSE_FAILURES_SQL,
@@ -133,6 +145,7 @@ REFERENCE_SQL: dict[str, str] = {
     "qualified_universe_v2": lift.QUALIFIED_UNIVERSE_V2_SQL,
     "request_reach_in_universe": lift.REQUEST_REACH_IN_UNIVERSE_SQL,
     "daily_reach_frequency": delivery.DAILY_REACH_FREQUENCY_SQL,
+    "campaign_day_restatements": restatements.CAMPAIGN_DAY_RESTATEMENTS_SQL,
     "cumulative_reach_by_day": delivery.CUMULATIVE_REACH_BY_DAY_SQL,
     "frequency_distribution": delivery.FREQUENCY_DISTRIBUTION_SQL,
     "frequency_cap_report": delivery.FREQUENCY_CAP_REPORT_SQL,
@@ -147,7 +160,11 @@ REFERENCE_SQL: dict[str, str] = {
     "run_log_trail": monitoring.RUN_LOG_TRAIL_SQL,
     "run_durations": monitoring.RUN_DURATIONS_SQL,
     "task_failure_alerts": monitoring.TASK_FAILURE_ALERTS_SQL,
+    "custom_webhook_alerts": monitoring.CUSTOM_WEBHOOK_ALERTS_SQL,
+    "webhook_retry_report": monitoring.WEBHOOK_RETRY_REPORT_SQL,
     "process_failure_rates": monitoring.PROCESS_FAILURE_RATES_SQL,
+    "placement_files_load": placements.PLACEMENT_FILES_LOAD_SQL,
+    "placement_delivery_report": placements.PLACEMENT_DELIVERY_REPORT_SQL,
     "universe_size_by_day": daily.UNIVERSE_SIZE_BY_DAY_SQL,
     "universe_daily_table": daily.UNIVERSE_DAILY_TABLE_SQL,
     "campaign_pacing": delivery.CAMPAIGN_PACING_SQL,
@@ -158,6 +175,10 @@ REFERENCE_SQL: dict[str, str] = {
     "exposed_app_minutes": lift.EXPOSED_APP_MINUTES_SQL,
     "request_lift_report": lift.REQUEST_LIFT_REPORT_SQL,
     "app_usage_in_qualified_universe": lift.APP_USAGE_IN_QUALIFIED_UNIVERSE_SQL,
+    "universe_v2_size_by_request": lift.UNIVERSE_V2_SIZE_BY_REQUEST_SQL,
+    "client_report_batch": clients.CLIENT_REPORT_BATCH_SQL,
+    "app_use_attribution": attribution.APP_USE_ATTRIBUTION_SQL,
+    "campaign_audience_export": attribution.CAMPAIGN_AUDIENCE_EXPORT_SQL,
     "ingest_deliveries": ingest.INGEST_DELIVERIES_SQL,
     "ingest_sessions": ingest.INGEST_SESSIONS_SQL,
     "opportunity_current_state": ingest.OPPORTUNITY_CURRENT_STATE_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adscope.session import ensure_utc, shared_dir, source_table_path
@@ -24,7 +26,8 @@ def prepare(spark: SparkSession) -> None:
 
 
 def write_table(
-    df: DataFrame, name: str, base_dir: str, parameters: tuple = (), root: str | None = None
+    df: DataFrame, name: str, base_dir: str, parameters: tuple = (), root: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``df`` as the named Parquet table and read it back.
 
@@ -34,4 +37,4 @@ def write_table(
     back cuts the lineage: later steps and retries start from the table in the
     shared folder, not from the inputs.
     """
-    return write_next(df, source_table_path(df.sparkSession, name, base_dir, root, parameters))
+    return write_next(df, source_table_path(df.sparkSession, name, base_dir, root, parameters), partition_by)

@@ -14,6 +14,7 @@ from adscope.plans.universe import (
     APP_OPEN_DEVICE_AUDIENCE_SQL, DELIVERY_DEVICE_AUDIENCE_SQL, HARDWARE_DEVICE_AUDIENCE_SQL,
 )
 from adscope.session import source_table_path
+from adscope.sources.partitioned import replace_partitions
 from adscope.sources.tables import Sources
 
 
@@ -83,13 +84,8 @@ def universe_daily_table(
         computed.select(F.col("day").cast(universe.schema["day"].dataType), F.lit(None).cast("string").alias("device_id"),
                         F.lit(False).alias("listed"))
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        universe.write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path).filter("listed").select("day", "device_id")
+    replace_partitions(universe, path, "day")
+    return spark.read.schema(universe.schema).parquet(path).filter("listed").select("day", "device_id")
 
 
 _DAY_AUDIENCES_SQL = """

@@ -27,6 +27,7 @@ from adscope.plans.campaigns import ORDER_FIRST_REVISION_SQL, RESOLVE_REQUESTS_S
 from adscope.plans.common import prepare
 from adscope.session import source_table_path
 from adscope.sources import versioned
+from adscope.sources.partitioned import replace_partitions
 from adscope.sources.schemas import AD_DELIVERIES, APP_SESSIONS
 from adscope.sources.tables import Sources, read_table
 
@@ -97,12 +98,7 @@ def merge_into_days(
         else:
             added = fresh.join(current.select(*key), key, "left_anti")
         fresh = current.unionByName(added).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.write.mode("overwrite").partitionBy(day_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(fresh, path, day_col)
     return spark.read.schema(schema).parquet(path)
 
 

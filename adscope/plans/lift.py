@@ -22,7 +22,7 @@ from adscope.plans.campaigns import CAMPAIGN_IDS_FOR_REQUEST_SQL, RESOLVE_REQUES
 from adscope.sources.tables import Sources
 
 
-class _V1Inputs:
+class V1Inputs:
     """The period's impressions, v1 universe and converters, built once."""
 
     def __init__(self, spark, base_dir, start, end, country, app_name, root=None, persist=False):
@@ -59,7 +59,7 @@ def exposures_in_universe(
 
 
 def _counts(spark, base_dir, by, start, end, country, app_name, root=None, persist=False):
-    v = _V1Inputs(spark, base_dir, start, end, country, app_name, root, persist)
+    v = V1Inputs(spark, base_dir, start, end, country, app_name, root, persist)
     return L.audience_counts(v.impressions, v.universe, v.converters, by)
 
 
@@ -121,7 +121,7 @@ def lift_by_day(
     """
     prepare(spark)
     keys = ["campaign_id", "day"]
-    v = _V1Inputs(spark, base_dir, start, end, country, app_name)
+    v = V1Inputs(spark, base_dir, start, end, country, app_name)
     impressions = v.impressions.withColumn("day", F.to_date("event_ts"))
     counts = L.audience_counts(impressions, v.universe, v.converters, keys)
     return L.lift_from_counts(counts, keys)
@@ -133,11 +133,11 @@ def exposed_app_minutes(
 ) -> DataFrame:
     """Viewing minutes of the measured app, exposed against unexposed devices."""
     prepare(spark)
-    v = _V1Inputs(spark, base_dir, start, end, country, app_name)
+    v = V1Inputs(spark, base_dir, start, end, country, app_name)
     return L.exposed_app_minutes(v.impressions, v.universe, v.usage)
 
 
-class _V2Inputs:
+class V2Inputs:
     """Per-request qualifier and the devices of all v2 universes, built once."""
 
     def __init__(self, spark, base_dir, start, end, country, listed, request_ids=None):
@@ -182,20 +182,36 @@ def qualified_universe_v2(
 ) -> DataFrame:
     """Job: each request's v2 universe from its qualified start, written as a table."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
+    v = V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     return write_table(
         Q.per_request(v.devices, v.qualifier, v.starts), "qualified_universe_v2", base_dir,
         (start, end, country, listed_sellers, request_ids), root,
     )
 
 
+def universe_v2_size_by_request(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS, request_ids=None,
+) -> DataFrame:
+    """Per request, the size of its v2 universe by source and what the lookback adds."""
+    qualifier = lookback_qualifier(
+        spark, base_dir, start, end, country, listed_sellers, request_ids
+    ).checkpoint()
+    src = Sources(spark, base_dir)
+    devices = Q.last_seen_by_source(
+        src.hardware_pings, src.ad_deliveries, src.app_opens, src.device_map,
+        min(Q.effective_starts(qualifier), default=start), end, country,
+    )
+    return Q.universe_sizes(qualifier, devices, start)
+
+
 def request_reach_in_universe(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, listed_sellers=LISTED_SELLERS, request_ids=None,
 ) -> DataFrame:
     """Per request, impressions and reach of its campaigns inside its v2 universe."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
+    v = V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     return Q.request_reach(v.qualifier, v.exposures(), v.devices, v.starts)
 
 
@@ -206,7 +222,7 @@ def app_usage_in_qualified_universe(
 ) -> DataFrame:
     """Per request, sessions over sixty seconds of one app on its v2 universe devices."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
+    v = V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     src = v.src
     resolved = U.resolved_app_sessions(
         src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
@@ -222,7 +238,7 @@ def request_lift_report(
 ) -> DataFrame:
     """Job: per-request lift inside each request's own qualified universe."""
     prepare(spark)
-    v = _V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
+    v = V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     src = v.src
     session_devices = U.resolved_app_sessions(
         src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
@@ -242,6 +258,7 @@ def request_lift_report(
 
 
 # Reference SQL (DuckDB dialect) with the default parameters.
+_LISTED_SQL = "'86', '88', '1', '256027', '237147', 'escg8-6k2bc', 'amgyk-mxvjr'"
 _PERIOD = "BETWEEN TIMESTAMP '2025-06-14 00:00:00' AND TIMESTAMP '2025-06-20 23:59:59'"
 
 EXPOSURES_IN_UNIVERSE_SQL = f"""
@@ -318,7 +335,7 @@ s AS (
 ),
 agg AS (
   SELECT request_id, string_agg('"' || seller_id || '"', ',' ORDER BY '"' || seller_id || '"') AS seller_list,
-         bool_or(seller_id IN ('86', '88', '1')) AS has_listed
+         bool_or(seller_id IN ({_LISTED_SQL})) AS has_listed
   FROM s GROUP BY request_id
 )
 SELECT r.request_id, COALESCE(agg.seller_list, '') AS seller_list,
@@ -354,6 +371,30 @@ SELECT DISTINCT request_id, device_id FROM (
 )
 """
 
+_SOURCE_DEVICES_SQL = """
+  SELECT m.device_id, 'hardware' AS source, p.partition_ts AS seen
+  FROM hardware_pings p JOIN device_map m USING (hardware_token) WHERE p.partition_country = 'US'
+  UNION ALL
+  SELECT m.device_id, 'app_open', a.partition_ts
+  FROM app_opens a JOIN device_map m USING (hardware_token) WHERE a.partition_country = 'US'
+  UNION ALL
+  SELECT device_ids[1], 'delivery', partition_ts FROM ad_deliveries
+  WHERE type = 1 AND dropped IS DISTINCT FROM TRUE AND (exchange_id = 6 OR seller_id = '86') AND device_country = 'US'
+"""
+
+UNIVERSE_V2_SIZE_BY_REQUEST_SQL = f"""
+WITH q AS ({LOOKBACK_QUALIFIER_SQL}),
+d AS (SELECT * FROM ({_SOURCE_DEVICES_SQL}) WHERE seen <= TIMESTAMP '2025-06-20 23:59:59' AND device_id IS NOT NULL)
+SELECT q.request_id, q.qualifier, count(DISTINCT d.device_id) AS devices,
+  count(DISTINCT CASE WHEN source = 'hardware' THEN d.device_id END) AS hardware,
+  count(DISTINCT CASE WHEN source = 'delivery' THEN d.device_id END) AS delivery,
+  count(DISTINCT CASE WHEN source = 'app_open' THEN d.device_id END) AS app_open,
+  count(DISTINCT d.device_id) - count(DISTINCT CASE WHEN seen >= TIMESTAMP '2025-06-14 00:00:00' THEN d.device_id END)
+    AS lookback_devices
+FROM q LEFT JOIN d ON d.seen >= q.effective_start
+GROUP BY q.request_id, q.qualifier
+"""
+
 REQUEST_REACH_IN_UNIVERSE_SQL = f"""
 WITH q AS ({LOOKBACK_QUALIFIER_SQL}),
 ids AS ({CAMPAIGN_IDS_FOR_REQUEST_SQL}),

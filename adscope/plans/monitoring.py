@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope.operators import monitoring as M
-from adscope.operators.webhooks import Transport, post_webhooks
+from adscope.operators.webhooks import DEFAULT_HEADERS, NO_ADDRESS, Transport, post_webhooks
 from adscope.plans.common import prepare, write_table
 from adscope.sources.tables import Sources
 
@@ -61,6 +63,33 @@ def webhook_delivery(
     return write_table(sent, "webhook_delivery", base_dir, root=root)
 
 
+def custom_webhook_alerts(
+    spark: SparkSession, base_dir: str, url: str | None = None, headers: str = json.dumps(DEFAULT_HEADERS),
+    transport: Transport | None = None, root: str | None = None,
+) -> DataFrame:
+    """Job: post each failed run's short alert with custom headers; record the answer.
+
+    ``headers`` is a JSON object as text.  The alerts are written as a table
+    before anything is sent.  An alert without an answer has a null status and
+    the reason in ``error``; the webhook is found as in ``webhook_delivery``.
+    """
+    prepare(spark)
+    alerts = write_table(
+        M.short_failure_alerts(Sources(spark, base_dir).task_log, headers), "short_failure_alerts", base_dir, (headers,), root
+    )
+    target = url or spark.conf.get(WEBHOOK_URL_CONF, None)
+    outbox = alerts.withColumn("url", F.lit(target).cast("string"))
+    sent = post_webhooks(outbox, "url", "body", "headers", transport, error_col="error").drop("url")
+    return write_table(sent, "custom_webhook_alerts", base_dir, (headers,), root)
+
+
+def webhook_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many attempts each failed run's alert took, and what they returned."""
+    prepare(spark)
+    src = Sources(spark, base_dir)
+    return M.webhook_retries(src.task_log, src.webhook_attempts)
+
+
 # Reference SQL (DuckDB dialect).
 RUN_LOG_TRAIL_SQL = """
 SELECT run_id,
@@ -122,3 +151,31 @@ SELECT r.process_name, r.run_date, count(*) AS runs, count_if(failed) AS failed_
 FROM r LEFT JOIN top ON top.process_name IS NOT DISTINCT FROM r.process_name AND top.run_date = r.run_date
 GROUP BY r.process_name, r.run_date
 """
+
+# Without a webhook, nothing is sent.
+CUSTOM_WEBHOOK_ALERTS_SQL = f"""
+SELECT run_id, message, '{json.dumps(DEFAULT_HEADERS)}' AS headers,
+  CAST(json_object('date', strftime(run_date, '%Y-%m-%d'), 'message', message,
+    'process_name', COALESCE(process_name, '')) AS VARCHAR) AS body,
+  CAST(NULL AS VARCHAR) AS status_code, '{NO_ADDRESS}' AS error
+FROM (SELECT *, 'Procedure ' || COALESCE(process_name, '') || ' failed. (Error Code: ' || COALESCE(error_code, '')
+  || ', Error message: ' || COALESCE(error_message, '') || ')' AS message FROM ({_RUNS_SQL}) WHERE failed)
+"""
+
+WEBHOOK_RETRY_REPORT_SQL = f"""
+WITH a AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY attempted_at, attempt_id) AS n,
+         min(attempted_at) OVER (PARTITION BY run_id) AS began
+  FROM (SELECT DISTINCT * FROM webhook_attempts)
+),
+t AS (
+  SELECT run_id, count(*) AS attempts, string_agg(COALESCE(status_code, 'none'), ',' ORDER BY n) AS statuses,
+    count_if(status_code = '200') AS ok, min(CASE WHEN status_code = '200' THEN n END) AS first_ok,
+    min(CASE WHEN status_code = '200' THEN epoch_us(attempted_at) - epoch_us(began) END) AS waited
+  FROM a GROUP BY run_id
+)
+SELECT r.run_id, r.process_name, COALESCE(attempts, 0) AS attempts, COALESCE(statuses, '') AS statuses,
+  COALESCE(ok, 0) > 0 AS delivered, first_ok AS attempts_to_delivery, waited // 1000000 AS seconds_to_delivery,
+  greatest(COALESCE(ok, 0) - 1, 0) AS repeated_posts
+FROM ({_RUNS_SQL}) r LEFT JOIN t USING (run_id) WHERE r.failed
+"""

@@ -71,6 +71,13 @@ def session_length_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.session_length_histogram(src.app_sessions, src.app_catalog)
 
 
+def device_viewing_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewing time of every device and day, overlapping sessions counted once."""
+    prepare(spark)
+    src = Sources(spark, base_dir)
+    return U.device_viewing_time(src.app_sessions, I.dedup_identity_map(src.device_map))
+
+
 # Reference SQL (DuckDB dialect) with the default parameters.
 APP_USAGE_REPORT_SQL = f"""
 WITH dedup AS ({DEDUP_IDENTITY_MAP_SQL}),
@@ -139,3 +146,29 @@ SELECT c.app_name,
 FROM (SELECT DISTINCT * FROM app_sessions) s LEFT JOIN app_catalog c ON c.app_id = s.app_id
 GROUP BY ALL
 """
+
+DEVICE_VIEWING_TIME_SQL = f"""
+WITH dedup AS ({DEDUP_IDENTITY_MAP_SQL}),
+s AS (
+  SELECT m.device_id, x.start_ts, x.end_ts
+  FROM (SELECT DISTINCT * FROM app_sessions WHERE end_ts > start_ts) x
+  JOIN (SELECT DISTINCT hardware_token, device_id FROM dedup WHERE device_id IS NOT NULL) m USING (hardware_token)
+),
+parts AS (
+  SELECT device_id, CAST(d AS DATE) AS day, epoch_us(greatest(start_ts, d)) AS lo,
+         epoch_us(least(end_ts, d + INTERVAL 1 DAY)) AS hi
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', start_ts)::TIMESTAMP, end_ts, INTERVAL 1 DAY)) AS d FROM s)
+  WHERE d < end_ts
+),
+runs AS (
+  SELECT *, sum(CASE WHEN lo <= reached THEN 0 ELSE 1 END) OVER (PARTITION BY device_id, day ORDER BY lo, hi
+    ROWS UNBOUNDED PRECEDING) AS run
+  FROM (SELECT *, max(hi) OVER (PARTITION BY device_id, day ORDER BY lo, hi
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM parts)
+)
+SELECT device_id, day, CAST(sum(hi - lo) // 1000000 AS BIGINT) AS viewing_seconds,
+       CAST(any_value(summed) // 1000000 AS BIGINT) AS session_seconds
+FROM (SELECT device_id, day, run, min(lo) AS lo, max(hi) AS hi FROM runs GROUP BY ALL)
+JOIN (SELECT device_id, day, sum(hi - lo) AS summed FROM parts GROUP BY ALL) USING (device_id, day)
+GROUP BY device_id, day
+"""

@@ -77,6 +77,13 @@ TASK_LOG = _schema(
     ("level", S), ("message", S), ("error_code", S), ("error_message", S),
 )
 
+WEBHOOK_ATTEMPTS = _schema(
+    ("attempt_id", L), ("run_id", S), ("attempted_at", TS), ("status_code", S), ("error_message", S)
+)
+
+# Lines of the placement CSV files as they arrived, one record each.
+PLACEMENT_LINES = _schema(("line_id", L), ("file_name", S), ("line", S))
+
 # The placement-mapping CSV, in file column order.  Text fields hold at most
 # PLACEMENT_TEXT_LIMIT characters.
 PLACEMENT_MAPPING = _schema(
@@ -100,4 +107,6 @@ TABLES: dict[str, T.StructType] = {
     "creatives": CREATIVES,
     "ad_deliveries": AD_DELIVERIES,
     "task_log": TASK_LOG,
+    "webhook_attempts": WEBHOOK_ATTEMPTS,
+    "placement_mapping": PLACEMENT_LINES,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 TABLE_NAMES = [
     "device_map", "hardware_pings", "app_opens", "app_sessions", "app_catalog",
     "opportunities", "sales_orders", "campaigns", "flights", "creatives",
-    "ad_deliveries", "task_log",
+    "ad_deliveries", "task_log", "webhook_attempts", "placement_mapping",
 ]
 
 
