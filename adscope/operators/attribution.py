@@ -62,3 +62,24 @@ def campaign_audiences(exposures: DataFrame, converters: DataFrame) -> DataFrame
     return reached.join(used, "device_id", "left").select(
         "campaign_id", "device_id", F.coalesce("used_app", F.lit(False)).alias("used_app"), "impressions", "last_impression_at"
     )
+
+
+def conversion_paths(exposures: DataFrame, uses: DataFrame) -> DataFrame:
+    """Devices by the sequence of campaigns that they saw, users of the app up to their first use.
+
+    A campaign is written once for each stretch in which it was shown alone, so
+    a device's path grows with the changes of campaign and not with its
+    exposures.  Users who saw no ad before their first use are left out.
+    """
+    first = uses.groupBy("device_id").agg(F.min("use_time").alias("first_use"))
+    seen = exposures.join(first, "device_id", "left").filter(F.col("first_use").isNull() | (F.col("event_ts") <= F.col("first_use")))
+    in_order = Window.partitionBy("device_id").orderBy("event_ts", "delivery_id")
+    changed = ~F.col("campaign_id").eqNullSafe(F.lag("campaign_id").over(in_order))
+    step = F.when(F.col("changed"), F.struct("event_ts", "delivery_id", "campaign_id"))
+    return (
+        seen.withColumn("changed", changed)
+        .groupBy("device_id", F.col("first_use").isNotNull().alias("used"))
+        .agg(F.array_sort(F.collect_list(step)).alias("steps"), F.count(F.lit(1)).alias("n"))
+        .groupBy(F.array_join(F.transform("steps", lambda s: s["campaign_id"].cast("string")), " > ").alias("path"))
+        .agg(F.count_if("used").alias("converters"), F.count_if(~F.col("used")).alias("others"), F.sum("n").alias("impressions"))
+    )

@@ -15,15 +15,20 @@ A zero or null divisor gives null, so one empty group cannot fail a report.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adscope.functions.columns import first_device, in_period, is_impression
 from adscope.operators.audiences import restrict_to_universe
 
 EXPOSURE_COLUMNS = ["delivery_id", "campaign_id", "flight_id", "creative_id", "event_ts", "device_id"]
+# A standard normal value lies within this distance of zero in 95 of 100 cases.
+NORMAL_95 = 1.959964
+FALSE_FINDS = 0.05
 LIFT_COLUMNS = [
     "impressions", "reach", "frequency", "exposed_converters", "exposed_conversion_rate",
     "unexposed_audience", "unexposed_converters", "unexposed_conversion_rate", "lift",
@@ -118,6 +123,40 @@ def lift_from_counts(counts: DataFrame, keys: Sequence[str] = ("campaign_id",))
     return c.select(*keys, *LIFT_COLUMNS)
 
 
+def _beyond(z: pd.Series) -> pd.Series:
+    """Chance that a standard normal value is at least as far from zero as ``z``."""
+    return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore")
+
+
+def lift_significance(report: DataFrame, keys: Sequence[str] = ("campaign_id",)) -> DataFrame:
+    """Which lifts of a lift report are more than chance, with a range for each.
+
+    Exposed and unexposed conversion rates are compared by a two-proportion
+    test.  With many campaigns some look significant by luck, so the share of
+    false finds among the significant ones is held to ``FALSE_FINDS``.  That
+    step ranks one row for each campaign in a single task.
+    """
+    n, x, m, y = (F.col(c).cast("double") for c in ("reach", "exposed_converters", "unexposed_audience", "unexposed_converters"))
+    rate = F.try_divide(x + y, n + m)
+    deviation = F.sqrt(rate * (1 - rate) * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.lit(1.0), m)))
+    z = F.try_divide(F.try_divide(x, n) - F.try_divide(y, m), deviation)
+    spread = NORMAL_95 * F.sqrt(sum(sign * F.try_divide(F.lit(1.0), c) for sign, c in ((1, x), (-1, n), (1, y), (-1, m))))
+    by_p = Window.orderBy("p_value")
+    at_least = by_p.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    tested = (
+        report.withColumn("p_value", F.pandas_udf(_beyond, "double")(z))
+        .withColumn("p_value", F.when(F.col("p_value") < 1e-12, 0.0).otherwise(F.col("p_value")))
+        .withColumn("tests", F.count("p_value").over(Window.partitionBy()))
+        .withColumn("adjusted", F.col("p_value") * F.col("tests") / F.count("p_value").over(by_p))
+        .withColumn("adjusted_p_value", F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.min("adjusted").over(at_least))))
+    )
+    return tested.select(
+        *keys, "lift", ((1 + F.col("lift")) * F.exp(-spread) - 1).alias("lift_low"),
+        ((1 + F.col("lift")) * F.exp(spread) - 1).alias("lift_high"), "p_value", "adjusted_p_value",
+        (F.col("adjusted_p_value") <= FALSE_FINDS).alias("significant"),
+    )
+
+
 def exposed_app_minutes(
     impressions: DataFrame, universe: DataFrame, usage: DataFrame,
     by: Sequence[str] = ("campaign_id",),

@@ -54,7 +54,7 @@ def history_features(
     )
     imp = deliveries.filter(in_hist & is_impression()).select(
         "delivery_id", "campaign_id", first_device().alias("device_id")
-    ).dropDuplicates(["delivery_id"]).filter(F.col("device_id").isNotNull())
+    ).distinct().filter(F.col("device_id").isNotNull())
     f_imp = imp.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("hist_impressions"),
         F.count_distinct("campaign_id").alias("hist_campaigns"),
@@ -104,11 +104,10 @@ def propensity_model(label: str) -> Pipeline:
     ])
 
 
-def fit_and_score(features: DataFrame, label: str) -> DataFrame:
-    """Fit a logistic propensity model of ``label`` and score every row."""
-    data = features.withColumn(label, F.col(label).cast("double"))
-    model = propensity_model(label).fit(data)
-    return model.transform(data).withColumn(
+def fit_and_score(features: DataFrame, label: str, scored: DataFrame | None = None) -> DataFrame:
+    """Fit a logistic propensity model of ``label`` and score every row, or those of ``scored``."""
+    model = propensity_model(label).fit(features.withColumn(label, F.col(label).cast("double")))
+    return model.transform(features if scored is None else scored).withColumn(
         "score", vector_to_array("probability")[1]
     ).drop("features", "rawPrediction", "probability", "prediction")
 
@@ -121,10 +120,13 @@ def label_converters(features: DataFrame, converters: DataFrame) -> DataFrame:
     )
 
 
-def conversion_propensity(features: DataFrame, converters: DataFrame) -> DataFrame:
-    """Each device's modelled chance of converting, trained on the period's converters."""
-    labelled = label_converters(features, converters)
-    scored = fit_and_score(labelled, "converted")
+def conversion_propensity(past: DataFrame, present: DataFrame) -> DataFrame:
+    """Each present device's modelled chance of converting, learned from a past period.
+
+    Both tables hold features and ``converted``; what happened in the present
+    period plays no part in its own scores.
+    """
+    scored = fit_and_score(past, "converted", present)
     return scored.select("device_id", F.col("converted").cast("boolean").alias("converted"), "score")
 
 

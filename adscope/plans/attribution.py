@@ -42,6 +42,16 @@ def campaign_audience_export(
     )
 
 
+def conversion_paths(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP,
+) -> DataFrame:
+    """The sequences of campaigns that devices saw, with and without use of the measured app."""
+    prepare(spark)
+    v = V1Inputs(spark, base_dir, start, end, country, app_name)
+    return AT.conversion_paths(L.exposures_in_universe(v.impressions, v.universe), v.usage)
+
+
 # Reference SQL (DuckDB dialect) with the default parameters.
 APP_USE_ATTRIBUTION_SQL = f"""
 WITH uses AS ({APP_USAGE_REPORT_SQL}),
@@ -58,3 +68,18 @@ SELECT campaign_id, device_id, device_id IN (SELECT device_id FROM ({APP_USAGE_R
        count(*) AS impressions, max(event_ts) AS last_impression_at
 FROM ads GROUP BY campaign_id, device_id
 """
+
+CONVERSION_PATHS_SQL = f"""
+WITH first AS (SELECT device_id, min(use_time) AS first_use FROM ({APP_USAGE_REPORT_SQL}) GROUP BY device_id),
+seen AS (
+  SELECT *, lag(campaign_id) OVER (PARTITION BY device_id ORDER BY event_ts, delivery_id) AS before
+  FROM ({EXPOSURES_IN_UNIVERSE_SQL}) LEFT JOIN first USING (device_id) WHERE first_use IS NULL OR event_ts <= first_use
+),
+devices AS (
+  SELECT device_id, any_value(first_use) IS NOT NULL AS used, count(*) AS n,
+    string_agg(campaign_id, ' > ' ORDER BY event_ts, delivery_id) FILTER (WHERE campaign_id IS DISTINCT FROM before) AS path
+  FROM seen GROUP BY device_id
+)
+SELECT path, count_if(used) AS converters, count_if(NOT used) AS others, CAST(sum(n) AS BIGINT) AS impressions
+FROM devices GROUP BY path
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adscope.plans import (
     attribution, campaigns, clients, daily, delivery, ingest, lift, monitoring, placements, propensity,
-    restatements, universe, usage,
+    reach_summaries, restatements, universe, usage,
 )
 from adscope.streaming import jobs as streaming
 
@@ -49,6 +49,7 @@ def reports() -> dict[str, Job]:
         "exposures_in_universe": lift.exposures_in_universe,
         "audience_counts": lift.audience_counts,
         "campaign_lift_report": lift.campaign_lift_report,
+        "lift_significance": lift.lift_significance,
         "lift_by_flight": lift.lift_by_flight,
         "lift_by_creative": lift.lift_by_creative,
         "lift_by_day": lift.lift_by_day,
@@ -61,6 +62,7 @@ def reports() -> dict[str, Job]:
         "universe_v2_size_by_request": lift.universe_v2_size_by_request,
         "client_report_batch": clients.client_report_batch,
         "app_use_attribution": attribution.app_use_attribution,
+        "conversion_paths": attribution.conversion_paths,
         "campaign_audience_export": attribution.campaign_audience_export,
         "daily_reach_frequency": delivery.daily_reach_frequency,
         "campaign_day_restatements": restatements.campaign_day_restatements,
@@ -79,6 +81,7 @@ def reports() -> dict[str, Job]:
         "campaign_delivered_cost": delivery.campaign_delivered_cost,
         "sampled_deliveries": delivery.sampled_deliveries,
         "approx_reach_by_campaign": delivery.approx_reach_by_campaign,
+        "reach_for_any_period": reach_summaries.reach_for_any_period,
         "approx_frequency_quantiles": delivery.approx_frequency_quantiles,
         "approx_top_apps": delivery.approx_top_apps,
         "device_activity_summary": delivery.device_activity_summary,
@@ -178,6 +181,7 @@ REFERENCE_SQL: dict[str, str] = {
     "universe_v2_size_by_request": lift.UNIVERSE_V2_SIZE_BY_REQUEST_SQL,
     "client_report_batch": clients.CLIENT_REPORT_BATCH_SQL,
     "app_use_attribution": attribution.APP_USE_ATTRIBUTION_SQL,
+    "conversion_paths": attribution.CONVERSION_PATHS_SQL,
     "campaign_audience_export": attribution.CAMPAIGN_AUDIENCE_EXPORT_SQL,
     "ingest_deliveries": ingest.INGEST_DELIVERIES_SQL,
     "ingest_sessions": ingest.INGEST_SESSIONS_SQL,

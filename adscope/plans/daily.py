@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope.operators import daily as DY
-from adscope.operators import identity as I
 from adscope.plans.common import (
     DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, REPORT_COUNTRIES, prepare,
 )
 from adscope.plans.universe import (
+    current_identity_map,
     APP_OPEN_DEVICE_AUDIENCE_SQL, DELIVERY_DEVICE_AUDIENCE_SQL, HARDWARE_DEVICE_AUDIENCE_SQL,
 )
 from adscope.session import source_table_path
@@ -22,7 +22,7 @@ def _audiences(src: Sources, countries) -> DataFrame:
     raw = src.device_map
     return DY.daily_source_audiences(
         src.hardware_pings, src.ad_deliveries, src.app_opens, raw,
-        I.dedup_identity_map(raw).checkpoint(), countries,
+        current_identity_map(src), countries,
     )
 
 
@@ -53,7 +53,7 @@ def universe_source_overlap(
     src = Sources(spark, base_dir)
     raw = src.device_map
     return DY.universe_source_overlap(
-        src.hardware_pings, src.ad_deliveries, src.app_opens, raw, I.dedup_identity_map(raw),
+        src.hardware_pings, src.ad_deliveries, src.app_opens, raw, current_identity_map(src),
         start, end, country,
     )
 

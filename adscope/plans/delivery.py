@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adscope.operators import activity as ACT
 from adscope.operators import approx as AP
 from adscope.operators import delivery as D
-from adscope.operators import identity as I
 from adscope.plans.common import prepare
+from adscope.plans.universe import current_identity_map
 from adscope.sources.tables import Sources
 
 
@@ -117,7 +117,7 @@ def device_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _src(spark, base_dir)
     raw = src.device_map
     return ACT.device_activity_summary(
-        src.hardware_pings, src.ad_deliveries, src.app_opens, raw, I.dedup_identity_map(raw)
+        src.hardware_pings, src.ad_deliveries, src.app_opens, raw, current_identity_map(src)
     )
 
 
@@ -126,7 +126,7 @@ def unmapped_token_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _src(spark, base_dir)
     raw = src.device_map
     return ACT.unmapped_token_rate(
-        src.hardware_pings, src.app_opens, src.app_sessions, raw, I.dedup_identity_map(raw)
+        src.hardware_pings, src.app_opens, src.app_sessions, raw, current_identity_map(src)
     )
 
 

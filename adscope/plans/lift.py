@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adscope.operators import identity as I
 from adscope.operators import lift as L
 from adscope.operators import qualifier as Q
 from adscope.operators import usage as U
@@ -15,7 +14,7 @@ from adscope.plans.common import (
     DEFAULT_APP, DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, prepare, write_table,
 )
 from adscope.plans.universe import (
-    DEDUP_IDENTITY_MAP_SQL, DEVICE_UNIVERSE_V1_SQL, build_universe_v1,
+    DEDUP_IDENTITY_MAP_SQL, DEVICE_UNIVERSE_V1_SQL, build_universe_v1, current_identity_map,
 )
 from adscope.plans.usage import APP_USAGE_REPORT_SQL, build_app_usage
 from adscope.plans.campaigns import CAMPAIGN_IDS_FOR_REQUEST_SQL, RESOLVE_REQUESTS_SQL
@@ -27,9 +26,7 @@ class V1Inputs:
 
     def __init__(self, spark, base_dir, start, end, country, app_name, root=None, persist=False):
         src = Sources(spark, base_dir)
-        # The deduplicated map feeds the hardware, delivery and session
-        # joins; it is materialized once instead of ranked per branch.
-        dedup = I.dedup_identity_map(src.device_map).checkpoint()
+        dedup = current_identity_map(src)
         # The universe and the usage rows each feed several joins and totals;
         # they are written once rather than recomputed for every use.
         universe = build_universe_v1(src, start, end, country, dedup)
@@ -89,6 +86,16 @@ def campaign_lift_report(
     )
 
 
+def lift_significance(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP,
+) -> DataFrame:
+    """Which campaigns' lift is more than chance, allowing for the number of campaigns."""
+    prepare(spark)
+    counts = _counts(spark, base_dir, ["campaign_id"], start, end, country, app_name)
+    return L.lift_significance(L.lift_from_counts(counts, ["campaign_id"]))
+
+
 def lift_by_flight(
     spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
     country: str = DEFAULT_COUNTRY, app_name: str = DEFAULT_APP,
@@ -225,7 +232,7 @@ def app_usage_in_qualified_universe(
     v = V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     src = v.src
     resolved = U.resolved_app_sessions(
-        src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
+        src.app_sessions, src.app_catalog, current_identity_map(src),
         app_name, start, end, country,
     )
     return Q.per_request(resolved.join(v.devices, "device_id"), v.qualifier, v.starts)
@@ -241,7 +248,7 @@ def request_lift_report(
     v = V2Inputs(spark, base_dir, start, end, country, listed_sellers, request_ids)
     src = v.src
     session_devices = U.resolved_app_sessions(
-        src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map),
+        src.app_sessions, src.app_catalog, current_identity_map(src),
         app_name, start, end, country,
     )
     counts = Q.request_counts(v.qualifier, v.exposures(), v.devices, session_devices, v.starts)

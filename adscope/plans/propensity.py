@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adscope.operators import identity as I
+from adscope.functions.columns import epoch_micros, ts
 from adscope.operators import lift as L
 from adscope.operators import propensity as P
 from adscope.plans.common import (
     DEFAULT_APP, DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, prepare,
 )
-from adscope.plans.universe import build_universe_v1
+from adscope.plans.universe import build_universe_v1, current_identity_map
 from adscope.plans.usage import build_app_usage
 from adscope.sources.tables import Sources
 
@@ -18,7 +19,7 @@ from adscope.sources.tables import Sources
 def _inputs(spark, base_dir, start, end, country, app_name, history_days):
     src = Sources(spark, base_dir)
     raw = src.device_map
-    dedup = I.dedup_identity_map(raw).checkpoint()
+    dedup = current_identity_map(src)
     universe = build_universe_v1(src, start, end, country, dedup).checkpoint()
     usage = build_app_usage(src, start, end, country, app_name, universe, dedup)
     features = P.history_features(
@@ -44,12 +45,20 @@ def conversion_propensity_scores(
 ) -> DataFrame:
     """Each universe device's modelled chance of using the advertised app.
 
-    Trained on the period's converters with features from the weeks before.
-    Output ``device_id, converted, score``.
+    The model learns from the converters of the equally long period just
+    before, and scores devices by the weeks before ``start``, so it knows
+    nothing of the period itself.  Output ``device_id, converted, score``.
     """
     prepare(spark)
-    _, _, usage, features = _inputs(spark, base_dir, start, end, country, app_name, history_days)
-    return P.conversion_propensity(features, usage.select("device_id"))
+    length = epoch_micros(ts(end)) - epoch_micros(ts(start)) + 1
+    earlier_start, earlier_end = spark.range(1).select(
+        F.timestamp_add("MICROSECOND", -length, ts(start)), F.timestamp_add("MICROSECOND", F.lit(-1), ts(start))
+    ).first()
+    past, present = (
+        conversion_training_data(spark, base_dir, lo, hi, country, app_name, history_days)
+        for lo, hi in ((earlier_start, earlier_end), (start, end))
+    )
+    return P.conversion_propensity(past, present)
 
 
 def propensity_adjusted_lift(

@@ -9,7 +9,10 @@ from adscope.operators import identity as I
 from adscope.plans.common import (
     DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, prepare, write_table,
 )
-from adscope.sources.tables import Sources
+from adscope.session import source_table_path
+from adscope.sources.schemas import DEVICE_MAP
+from adscope.sources.tables import Sources, table_location
+from adscope.sources.versioned import files_stamp, read_current, write_next
 
 
 def dedup_identity_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,14 +21,31 @@ def dedup_identity_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.dedup_identity_map(Sources(spark, base_dir).device_map)
 
 
+def _snapshot_path(src: Sources, root: str | None) -> str:
+    """Where the map of the source's present files is kept."""
+    stamp = files_stamp(src.spark, table_location(src.base_dir, "device_map"))
+    return source_table_path(src.spark, "identity_map_snapshot", src.base_dir, root, (stamp,))
+
+
+def current_identity_map(src: Sources, root: str | None = None) -> DataFrame:
+    """The deduplicated identity map, read from its table.
+
+    The first job to need it writes it, and again after the source has changed.
+    """
+    path = _snapshot_path(src, root)
+    kept = read_current(src.spark, path, DEVICE_MAP)
+    return kept if kept is not None else write_next(I.dedup_identity_map(src.device_map), path)
+
+
 def identity_map_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Job: write the deduplicated identity map as a reusable table.
 
-    Later universe and usage jobs read the table instead of recomputing the
-    per-ad-id window.  A rerun replaces the table.
+    Universe, usage and lift jobs read the table instead of ranking the map
+    again.  A rerun replaces the table.
     """
     prepare(spark)
-    return write_table(dedup_identity_map(spark, base_dir), "identity_map_snapshot", base_dir, root=root)
+    src = Sources(spark, base_dir)
+    return write_next(I.dedup_identity_map(src.device_map), _snapshot_path(src, root))
 
 
 def identity_map_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +67,7 @@ def hardware_device_audience(
     """Devices whose hardware reported; v1 through the deduplicated map."""
     prepare(spark)
     src = Sources(spark, base_dir)
-    m = I.dedup_identity_map(src.device_map) if mode == A.V1 else src.device_map
+    m = current_identity_map(src) if mode == A.V1 else src.device_map
     return A.hardware_device_audience(src.hardware_pings, m, start, end, country, mode)
 
 
@@ -59,7 +79,7 @@ def delivery_device_audience(
     prepare(spark)
     src = Sources(spark, base_dir)
     return A.delivery_device_audience(
-        src.ad_deliveries, I.dedup_identity_map(src.device_map), start, end, country
+        src.ad_deliveries, current_identity_map(src), start, end, country
     )
 
 
@@ -89,7 +109,7 @@ def build_universe_v1(
 ) -> DataFrame:
     """The v1 universe of one period and country, as a lazy DataFrame."""
     raw = src.device_map
-    dedup = dedup_map if dedup_map is not None else I.dedup_identity_map(raw)
+    dedup = dedup_map if dedup_map is not None else current_identity_map(src)
     return A.device_universe_v1(
         src.hardware_pings, src.ad_deliveries, src.app_opens, raw, dedup, start, end, country
     )
@@ -106,7 +126,7 @@ def device_universe_v1(
     """
     prepare(spark)
     src = Sources(spark, base_dir)
-    dedup = I.dedup_identity_map(src.device_map).checkpoint()
+    dedup = current_identity_map(src)
     universe = build_universe_v1(src, start, end, country, dedup)
     return write_table(universe, "device_universe_v1", base_dir, (start, end, country), root)
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adscope.operators import identity as I
 from adscope.operators import usage as U
 from adscope.plans.common import (
     DEFAULT_APP, DEFAULT_COUNTRY, DEFAULT_END, DEFAULT_START, prepare, write_table,
 )
 from adscope.plans.universe import (
-    DEDUP_IDENTITY_MAP_SQL, DEVICE_UNIVERSE_V1_SQL, build_universe_v1,
+    DEDUP_IDENTITY_MAP_SQL, DEVICE_UNIVERSE_V1_SQL, build_universe_v1, current_identity_map,
 )
 from adscope.sources.tables import Sources
 
@@ -20,7 +19,7 @@ def build_app_usage(
     universe: DataFrame | None = None, dedup_map: DataFrame | None = None,
 ) -> DataFrame:
     """Qualifying sessions of one app on v1-universe devices, lazily."""
-    dedup = dedup_map if dedup_map is not None else I.dedup_identity_map(src.device_map)
+    dedup = dedup_map if dedup_map is not None else current_identity_map(src)
     if universe is None:
         universe = build_universe_v1(src, start, end, country, dedup)
     return U.app_usage(
@@ -39,7 +38,7 @@ def app_usage_report(
     """
     prepare(spark)
     src = Sources(spark, base_dir)
-    dedup = I.dedup_identity_map(src.device_map).checkpoint()
+    dedup = current_identity_map(src)
     universe = write_table(
         build_universe_v1(src, start, end, country, dedup), "device_universe_v1", base_dir,
         (start, end, country), root,
@@ -52,7 +51,7 @@ def app_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily viewing minutes and devices per app name and country."""
     prepare(spark)
     src = Sources(spark, base_dir)
-    return U.app_daily_usage(src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map))
+    return U.app_daily_usage(src.app_sessions, src.app_catalog, current_identity_map(src))
 
 
 def top_apps_by_devices(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
@@ -60,7 +59,7 @@ def top_apps_by_devices(spark: SparkSession, base_dir: str, top: int = 10) -> Da
     prepare(spark)
     src = Sources(spark, base_dir)
     return U.top_apps_by_devices(
-        src.app_sessions, src.app_catalog, I.dedup_identity_map(src.device_map), top
+        src.app_sessions, src.app_catalog, current_identity_map(src), top
     )
 
 
@@ -75,7 +74,7 @@ def device_viewing_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Viewing time of every device and day, overlapping sessions counted once."""
     prepare(spark)
     src = Sources(spark, base_dir)
-    return U.device_viewing_time(src.app_sessions, I.dedup_identity_map(src.device_map))
+    return U.device_viewing_time(src.app_sessions, current_identity_map(src))
 
 
 # Reference SQL (DuckDB dialect) with the default parameters.

@@ -48,6 +48,16 @@ def _all_versions(spark: SparkSession, path: str) -> list[int]:
     )
 
 
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is added, removed or replaced."""
+    fs, p, _ = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The latest committed version, or None when the table has none."""
     versions = committed_versions(spark, path)

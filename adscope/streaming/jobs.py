@@ -34,15 +34,15 @@ from adscope.functions.columns import (
     is_owned_inventory,
     minutes_crossed,
 )
-from adscope.operators import identity as I
 from adscope.operators import monitoring as M
 from adscope.operators.usage import qualifying_sessions
 from adscope.plans.common import DEFAULT_COUNTRY, prepare
 from adscope.plans.daily import UNIVERSE_DAILY_TABLE_SQL
 from adscope.plans.monitoring import TASK_FAILURE_ALERTS_SQL
+from adscope.plans.universe import current_identity_map
 from adscope.session import source_table_path
 from adscope.sources.schemas import TABLES
-from adscope.sources.tables import read_table
+from adscope.sources.tables import Sources, read_table
 
 LATENESS_MICROS = 48 * 3_600_000_000
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -275,8 +275,7 @@ def stream_universe_by_day(
         spark, "stream_universe_by_day", base_dir, root, (country, exchange_id, seller_id)
     )
     raw = read_table(spark, base_dir, "device_map")
-    # Ranked once, not again in each micro-batch.
-    dedup = I.dedup_identity_map(raw).checkpoint()
+    dedup = current_identity_map(Sources(spark, base_dir))
     hm = dedup.select("hardware_token", "device_id").filter(F.col("hardware_token").isNotNull())
     rm = raw.select("hardware_token", "device_id").filter(F.col("hardware_token").isNotNull())
     am = dedup.select(F.col("ad_id").alias("first_ad_id"), "device_id").filter(
