@@ -204,17 +204,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model knows no language.  Rows are kept one to one, columns named
     lang_pred and score are replaced, and all others are passed on.
     """
+    # All other columns travel as one, so that no name of theirs can clash.
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.col("text").alias("_text"), *rest)
+    rows = docs.select("text", F.struct(*rest).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             names, scores = _classify(model, b.column(0).to_pylist())
-            columns = [*b.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*rest, "lang_pred", "score"])
+            columns = [b.column(1), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score"])
 
-    schema = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(run, schema)
+    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, schema).select("row.*", "lang_pred", "score")
 
 
 def held_out() -> F.Column:

@@ -100,31 +100,23 @@ def mix_sources(
     dealt = rows.join(plan, "origin")
     dealt = dealt.withColumn("block", F.pmod("key", F.greatest("blocks", F.lit(1))))
 
+    # Each reading lays all blocks end to end in an order of its own.
     whole = F.floor("readings")
-    last = Window.partitionBy("origin").orderBy(F.xxhash64(F.lit(seed), whole, "block"), "block")
+    order = Window.partitionBy("origin", "reading").orderBy(F.xxhash64(F.lit(seed), "reading", "block"), "block")
     blocks = (
-        dealt.groupBy("origin", "block", "readings", "source_tokens")
-        .agg(F.sum("tokens").alias("block_size"))
-        .withColumn("before", F.sum("block_size").over(last) - F.col("block_size"))
-        .select(
-            "origin", "block", "block_size",
-            ((F.col("readings") - whole) * F.col("source_tokens") - F.col("before")).alias("budget"),
-        )
+        dealt.groupBy("origin", "block", "readings").agg(F.sum("tokens").alias("size"))
+        .withColumn("reading", F.explode(F.sequence(F.lit(0), whole.cast("int"))))
+        .select("origin", "block", "reading", (F.sum("size").over(order) - F.col("size")).alias("before"))
     )
-    inside = Window.partitionBy("origin", "block").orderBy("key")
-    counted = (
-        dealt.join(blocks, ["origin", "block"])
-        .withColumn("upto", F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("again", (F.col("upto") <= F.col("budget")) & (F.col("tokens") > 0))
+    inside = Window.partitionBy("origin", "block").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("upto", F.sum("tokens").over(inside)).join(blocks, ["origin", "block"]).withColumn(
+        "place", F.coalesce(F.try_divide(F.col("before") + F.col("upto"), F.col("source_tokens")), F.lit(0.0))
     )
-    reading = F.explode(F.sequence(F.lit(0), (whole - 1 + F.col("again").cast("int")).cast("int")))
-    # A block starts anywhere in a reading and takes its share of it, going on
-    # at the start if it reaches the end, so blocks come in a new order each time.
-    start = F.pmod(F.xxhash64(F.lit(seed), "reading", "block"), F.lit(1 << 20)) / F.lit(1 << 20)
-    inside = F.coalesce(F.col("upto") / F.col("block_size"), F.lit(0.0)) / F.greatest("blocks", F.lit(1))
-    place = F.col("reading") + F.pmod(start + inside, F.lit(1.0))
-    return counted.withColumn("reading", reading).select(
-        "row.*", "reading", F.least(place / F.col("readings"), F.lit(1.0)).alias("mix_position")
+    # The last reading is a partial one, up to the source's budget.
+    read = (F.col("reading") < whole) | ((F.col("tokens") > 0) & (F.col("place") <= F.col("readings") - whole))
+    return placed.filter(read).select(
+        "row.*", "reading",
+        F.least((F.col("reading") + F.col("place")) / F.col("readings"), F.lit(1.0)).alias("mix_position"),
     )
 
 

@@ -46,6 +46,18 @@ _HAVING = frozenset("has have with without no open closed".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+# Elements that close by themselves when another one of their kind begins, and
+# those that such an end does not reach beyond.
+_ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+}
+
+
 class _Element:
     """An open element: its branch in the style tree, and what speaks against its text."""
 
@@ -101,6 +113,7 @@ class _PageReader(HTMLParser):
         self._end_block()
         if self._open and self._open[-1].tag == "p" and tag not in _INLINE:
             self._open.pop()
+        self._end_earlier(tag)
         over = self._open[-1] if self._open else _Element("", "", False, False, False, False)
         inside = over.inside or tag in _ARTICLE
         names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
@@ -115,6 +128,17 @@ class _PageReader(HTMLParser):
         over.children.append(branch)
         self._open.append(_Element(tag, branch, never, part, aside, inside))
 
+    def _end_earlier(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends, such as the list item before it."""
+        ended, limits = _ENDED_BY.get(tag, ((), ()))
+        outermost = len(self._open)
+        for i in range(len(self._open) - 1, -1, -1) if ended else ():
+            if self._open[i].tag in limits:
+                break
+            if self._open[i].tag in ended:
+                outermost = i
+        del self._open[outermost:]
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._links = max(0, self._links - 1)
@@ -209,10 +233,12 @@ def unimportant_branches(read: DataFrame, min_importance: float, min_pages: int)
     """
     sums = [F.sum("size").alias("size"), F.sum("linked").alias("linked"), F.max("evidence").alias("evidence")]
     seen = stored(
-        read.select("host", F.xxhash64(F.col("blocks.text")).alias("page"), F.explode("blocks").alias("b"))
+        read.select("host", F.xxhash64(F.col("blocks.text")).alias("page"), F.posexplode("blocks").alias("place", "b"))
         .groupBy("host", "page", "b.branch")
         .agg(
-            F.bit_xor(F.xxhash64("b.text")).alias("content"), F.max("b.layout").alias("layout"),
+            # The texts in their order; copies of a page have the same ones in the same places.
+            F.xxhash64(F.array_sort(F.collect_set(F.struct("place", F.xxhash64("b.text").alias("text"))))["text"])
+            .alias("content"), F.max("b.layout").alias("layout"),
             F.max(F.length("b.text")).alias("size"), F.max("b.linked").alias("linked"),
             F.max("b.evidence").alias("evidence"),
         )
