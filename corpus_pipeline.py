@@ -17,17 +17,13 @@ from adscope.llm.repeated_lines import drop_repeated_lines
 from adscope.llm.simhash import drop_near_duplicates
 from adscope.llm.storage import corpus_table, stored
 
-# The mix is written in this many slices, each of which holds all sources at
-# their weights.
-_MIX_SLICES = 1 << 14
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised; fill in missing labels."""
-    found = identify_languages(docs, train_on(docs.select("text", "lang")))
-    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")
-    ).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    found = identify_languages(rows, train_on(docs.select("text", "lang"))).filter(F.col("lang_pred") != UNKNOWN)
+    lang = F.coalesce("document.lang", "lang_pred")
+    return found.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +37,14 @@ def single_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources to their weights and put all in the order of the mix."""
-    mixed = mix_sources(docs)
-    return mixed.repartition(F.floor(F.col("mix_position") * _MIX_SLICES)).select(docs.columns)
+    """Repeat small sources to their weights and put all in the order of the mix.
+
+    Places in the mix are spread evenly, so equal slices of them are partitions
+    of about one size.
+    """
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    place = F.least(F.floor(F.col("mix_position") * slices), F.lit(slices - 1)).cast("int")
+    return mix_sources(docs).repartitionById(slices, place).sortWithinPartitions("mix_position").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
