@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ MIN_DISCLOSURE = 0.9
 # there as anywhere.
 SMOOTHING = 0.5
 CONTEXT_CHARS = 80
+# Texts are cut into parts of this length to find what stands around a value.
+_PART_CHARS = 4_096
 
 # Patterns of protected values, in the order in which spans are listed.  They
 # try each run of characters once, from its start or from the end of the match
 # before, and repeat groups without backtracking, so long runs take linear time.
+# Numbers too short for a card are no match, so that pages of figures have none.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
@@ -54,16 +59,25 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans_of(text: Column, kind: str, pattern: Column) -> Column:
     """All matches of ``pattern`` with their places in code points.
 
     Their places follow from the lengths of the matches and of what is between.
+    Matches are placed in groups, as many as each has members, since adding to
+    a list copies it: so a text with very many matches takes little more time.
     """
     pieces = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
         lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")),
     )
-    none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
+
+    def length(piece: Column) -> Column:
+        return piece["gap"] + F.length(piece["found"])
 
     def place(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
@@ -73,8 +87,24 @@ def spans_of(text: Column, kind: str, pattern: Column) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span.cast(_SPAN))).alias("spans"))
 
+    def place_group(group: Column, at: Column) -> Column:
+        none = F.struct(at.alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
+        return F.aggregate(group, none, place)["spans"]
+
+    def in_groups(matched: Column) -> Column:
+        members = F.greatest(F.ceil(F.sqrt(F.size(matched))).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(0), members - 1), lambda i: F.slice(matched, i * members + 1, members))
+
+    def placed(groups: Column) -> Column:
+        def go_on(starts: Column, group: Column) -> Column:
+            end = F.aggregate(group, F.element_at(starts, -1), lambda at, piece: at + length(piece))
+            return F.concat(starts, F.array(end))
+
+        starts = F.aggregate(groups, F.array(F.lit(0)), go_on)
+        return F.flatten(F.zip_with(groups, F.slice(starts, F.lit(1), F.size(groups)), place_group))
+
     matched = F.filter(pieces, lambda p: p["found"].isNotNull())
-    return F.aggregate(matched, none, place)["spans"]
+    return _with(_with(matched, in_groups), placed)
 
 
 def _protected(text: Column) -> Column:
@@ -164,14 +194,19 @@ def find_personal_data(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE)
     found = docs.select(*_key(), "text", _protected(F.col("text")).alias("spans"))
 
     def around(s: Column) -> Column:
-        before = F.col("text").substr(F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))
-        after = F.col("text").substr(s["end"] + 1, F.lit(CONTEXT_CHARS))
+        def cut(start: Column, length: Column) -> Column:
+            part = F.floor(start / _PART_CHARS).cast("int")
+            near = F.concat(*[F.coalesce(F.get("parts", part + i), F.lit("")) for i in (0, 1)])
+            return near.substr(start % _PART_CHARS + 1, length)
+
+        before = cut(F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
+        after = cut(s["end"], F.lit(CONTEXT_CHARS))
         # Words that the borders of the surroundings may have cut are left out.
         whole = F.concat(F.regexp_replace(before, r"^\p{L}+", ""), F.lit(" "), F.regexp_replace(after, r"\p{L}+$", ""))
         return F.struct(F.lower(s["value"]).alias("value"), whole.alias("around"))
 
     base = stored(
-        found.select("doc_id", "version", "text", "spans").select(
+        found.withColumn("parts", F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PART_CHARS}}}"), F.lit(0))).select(
             "doc_id", "version", "spans", F.transform("spans", around).alias("near")
         ),
         "protected-values",
