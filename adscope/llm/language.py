@@ -205,17 +205,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lang_pred and score are replaced, and all others are passed on.
     """
     # All other columns travel as one, so that no name of theirs can clash.
-    rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select("text", F.struct(*rest).alias("row"))
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    others = [c for c in kept if c != "text"]
+    rows = docs.select("text", F.struct(*(others or [F.lit(0)])).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             names, scores = _classify(model, b.column(0).to_pylist())
-            columns = [b.column(1), pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score"])
+            columns = [*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "row", "lang_pred", "score"])
 
-    schema = rows.select("row").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(run, schema).select("row.*", "lang_pred", "score")
+    schema = rows.select("*").schema.add("lang_pred", "string").add("score", "double")
+    back = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in kept]
+    return rows.mapInArrow(run, schema).select(*back, "lang_pred", "score")
 
 
 def held_out() -> F.Column:
