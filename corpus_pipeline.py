@@ -20,10 +20,10 @@ from adscope.llm.storage import corpus_table, stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised; fill in missing labels."""
-    rows = docs.select("text", F.struct("*").alias("document"))
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
     found = identify_languages(rows, train_on(docs.select("text", "lang"))).filter(F.col("lang_pred") != UNKNOWN)
-    lang = F.coalesce("document.lang", "lang_pred")
-    return found.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
+    filled = {"text": F.col("text"), "lang": F.coalesce("document.lang", "lang_pred")}
+    return found.select(*[filled.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
