@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,20 +63,27 @@ def _marked(own: Column, edited: Column) -> Column:
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _hashes(terms: Column) -> Column:
     """One hash of the sorted terms in each lexicon subset; empty where it has none."""
-    def subset(i: Column) -> Column:
-        own = F.filter(terms, lambda t: F.pmod(t, F.lit(SUBSETS)) == i)
+    def subsets(all_terms: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
+        return F.transform(numbers, lambda i: F.filter(all_terms, lambda t: F.pmod(t, F.lit(SUBSETS)) == i))
+
+    def hashed(own: Column) -> Column:
         value = F.lpad(F.hex(F.pmod(F.xxhash64(own), F.lit(1 << 16))), 4, "0")
         return F.when(F.size(own) > 0, F.lower(value)).otherwise("")
 
-    return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), subset)
+    return F.transform(_once(terms, subsets), hashed)
 
 
 def _fingerprint(telling: Column, terms_hash: Column) -> Column:
     """The fingerprint of a text from its sorted telling terms."""
-    def of(terms: Column) -> Column:
-        level = _level(terms)
+    def at(terms: Column, level: Column) -> Column:
         return F.struct(
             level.alias("level"),
             F.when(F.size(terms) > 0, _hashes(terms)).otherwise(F.array(F.hex(terms_hash))).alias("all"),
@@ -82,8 +91,7 @@ def _fingerprint(telling: Column, terms_hash: Column) -> Column:
             _hashes(F.filter(terms, lambda t: _in_level(t, level + 1))).alias("coarse"),
         )
 
-    # The outer array holds the terms once, so that they are not sorted again.
-    return F.transform(F.array(telling), of)[0]
+    return _once(telling, lambda terms: _once(_level(terms), lambda level: at(terms, level)))
 
 
 def fingerprints(texts: DataFrame, band: DataFrame) -> DataFrame:
