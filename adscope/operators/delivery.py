@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adscope.functions.columns import (
@@ -313,19 +313,29 @@ def late_arrival_profile(deliveries: DataFrame, sessions: DataFrame) -> DataFram
     )
 
 
+def cpm_prices(campaigns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct prices per thousand impressions: ``columns`` and ``unit_cost``."""
+    return campaigns.filter(
+        (F.upper(F.trim(F.col("rate_type"))) == F.lit("CPM")) & F.col("unit_cost").isNotNull()
+    ).select(*columns, "unit_cost").distinct()
+
+
+def cpm_cost() -> Column:
+    """Cost of ``impressions`` at ``unit_cost`` a thousand, rounded to four places.
+
+    Multiplying keeps all seven decimal places, so the cost is rounded once.
+    """
+    per_impression = F.col("unit_cost") * F.lit(Decimal("0.001"))
+    return F.round(F.col("impressions").cast("decimal(15,0)") * per_impression, 4).cast("decimal(38,4)")
+
+
 def campaign_delivered_cost(deliveries: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Impressions and their cost for each CPM-priced campaign line item."""
     per = impressions(deliveries, ["campaign_id"]).groupBy("campaign_id").agg(F.count(F.lit(1)).alias("impressions"))
-    priced = campaigns.filter(
-        (F.upper(F.trim(F.col("rate_type"))) == F.lit("CPM")) & F.col("unit_cost").isNotNull()
-    ).select("campaign_id", "line_item_id", "unit_cost").distinct()
-    out = priced.join(per, "campaign_id", "left").withColumn(
+    out = cpm_prices(campaigns, ["campaign_id", "line_item_id"]).join(per, "campaign_id", "left").withColumn(
         "impressions", F.coalesce("impressions", F.lit(0)).cast("long")
     )
-    # Multiplying keeps all seven decimal places, so the cost is rounded once.
-    per_impression = F.col("unit_cost") * F.lit(Decimal("0.001"))
-    cost = F.round(F.col("impressions").cast("decimal(15,0)") * per_impression, 4).cast("decimal(38,4)")
-    return out.select("campaign_id", "line_item_id", "unit_cost", "impressions", cost.alias("cost"))
+    return out.select("campaign_id", "line_item_id", "unit_cost", "impressions", cpm_cost().alias("cost"))
 
 
 def sampled_deliveries(deliveries: DataFrame, rate: float = 0.01, seed: int = 42) -> DataFrame:

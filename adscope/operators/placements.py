@@ -39,3 +39,29 @@ def placement_delivery(mapping: DataFrame, deliveries: DataFrame) -> DataFrame:
         items["item"]["request_id"].alias("request_id"), items["item"]["line_item_name"].alias("line_item_name"), "placements",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("impressions", "reach")], "first_day", "last_day",
     )
+
+
+def reconcile_placements(mapping: DataFrame, campaign_ids: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each request's placements that a client mapped, that were delivered, or both.
+
+    ``campaign_ids`` has the requests' own campaigns, whose deliveries are
+    expected to be mapped; ``ordered`` tells whether a placement's campaign is
+    one of them.  A delivery without a flight or creative is a placement too,
+    which no client can map.  ``impressions`` counts all of the placement.
+    """
+    keys = ["request_id", *PLACEMENT]
+    counted = impressions(deliveries, PLACEMENT).groupBy(*PLACEMENT).agg(F.count(F.lit(1)).alias("n"))
+    mapped = mapping.select(*keys).dropna().distinct()
+    expected = campaign_ids.select("request_id", "campaign_id").distinct()
+    return (
+        expected.join(counted, "campaign_id").select(*keys, F.lit(False).alias("mapped"), F.lit(True).alias("ordered"), "n")
+        .unionByName(
+            mapped.join(counted, PLACEMENT, "left")
+            .join(expected.withColumn("ordered", F.lit(True)), ["request_id", "campaign_id"], "left")
+            .select(*keys, F.lit(True).alias("mapped"), F.coalesce("ordered", F.lit(False)).alias("ordered"), "n")
+        )
+        .groupBy(*keys).agg(
+            F.bool_or("mapped").alias("mapped"), F.bool_or("ordered").alias("ordered"),
+            F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("impressions"),
+        )
+    )

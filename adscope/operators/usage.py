@@ -101,6 +101,32 @@ def app_usage(
     )
 
 
+def category_audiences(
+    sessions: DataFrame, apps: DataFrame, dedup_map: DataFrame, universe: DataFrame, start, end, country: str,
+) -> DataFrame:
+    """Universe devices by the app categories that they view, with how much.
+
+    Counts the sessions that qualify as use of a named app, of every app with a
+    category.  ``share`` is the category's part of the device's viewing time.
+    """
+    here = (F.col("country") == F.lit(country)) | (F.col("partition_country") == F.lit(country))
+    viewing = (
+        qualifying_sessions(sessions.filter(in_period("partition_ts", start, end) & here))
+        .select("hardware_token", "app_id", F.col("start_ts").alias("use_time"),
+                minutes_crossed("start_ts", "end_ts").cast("long").alias("minutes"))
+        .distinct()
+    )
+    m = dedup_map.select("hardware_token", "device_id").filter(F.col("device_id").isNotNull()).distinct()
+    # Several tokens of one device may report the same session.
+    on_devices = restrict_to_universe(viewing.join(m, "hardware_token").drop("hardware_token").distinct(), universe)
+    categories = apps.filter(F.col("app_category").isNotNull()).select("app_id", "app_category").distinct()
+    per_device = on_devices.join(categories, "app_id").groupBy("app_category", "device_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("minutes").alias("minutes")
+    )
+    all_minutes = F.sum("minutes").over(Window.partitionBy("device_id"))
+    return per_device.withColumn("share", F.col("minutes") / all_minutes)
+
+
 def app_daily_usage(sessions: DataFrame, apps: DataFrame, dedup_map: DataFrame) -> DataFrame:
     """Daily sessions, minutes, devices and tokens per app name and country."""
     s = qualifying_sessions(sessions.distinct()).join(

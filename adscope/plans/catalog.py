@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adscope.plans import (
-    attribution, campaigns, clients, daily, delivery, ingest, lift, monitoring, placements, propensity,
+    attribution, billing, campaigns, clients, daily, delivery, ingest, lift, monitoring, placements, propensity,
     reach_summaries, restatements, universe, usage,
 )
 from adscope.streaming import jobs as streaming
@@ -35,6 +35,7 @@ def reports() -> dict[str, Job]:
         "app_daily_usage": usage.app_daily_usage,
         "top_apps_by_devices": usage.top_apps_by_devices,
         "device_viewing_time": usage.device_viewing_time,
+        "app_category_audiences": usage.app_category_audiences,
         "session_length_histogram": usage.session_length_histogram,
         "resolve_requests": campaigns.resolve_requests,
         "ticket_parse_failures": campaigns.ticket_parse_failures,
@@ -95,6 +96,8 @@ def reports() -> dict[str, Job]:
         "webhook_retry_report": monitoring.webhook_retry_report,
         "placement_files_load": placements.placement_files_load,
         "placement_delivery_report": placements.placement_delivery_report,
+        "placement_file_reconciliation": placements.placement_file_reconciliation,
+        "order_monthly_billing": billing.order_monthly_billing,
         "universe_size_by_day": daily.universe_size_by_day,
         "approx_universe_size": daily.approx_universe_size,
         "universe_source_overlap": daily.universe_source_overlap,
@@ -127,6 +130,7 @@ REFERENCE_SQL: dict[str, str] = {
     "app_daily_usage": usage.APP_DAILY_USAGE_SQL,
     "top_apps_by_devices": usage.TOP_APPS_BY_DEVICES_SQL,
     "device_viewing_time": usage.DEVICE_VIEWING_TIME_SQL,
+    "app_category_audiences": usage.APP_CATEGORY_AUDIENCES_SQL,
     "session_length_histogram": usage.SESSION_LENGTH_HISTOGRAM_SQL,
     "resolve_requests": campaigns.RESOLVE_REQUESTS_SQL,
     "ticket_parse_failures": campaigns.TICKET_PARSE_FAILURES_SQL,
@@ -168,6 +172,8 @@ REFERENCE_SQL: dict[str, str] = {
     "process_failure_rates": monitoring.PROCESS_FAILURE_RATES_SQL,
     "placement_files_load": placements.PLACEMENT_FILES_LOAD_SQL,
     "placement_delivery_report": placements.PLACEMENT_DELIVERY_REPORT_SQL,
+    "order_monthly_billing": billing.ORDER_MONTHLY_BILLING_SQL,
+    "placement_file_reconciliation": placements.PLACEMENT_FILE_RECONCILIATION_SQL,
     "universe_size_by_day": daily.UNIVERSE_SIZE_BY_DAY_SQL,
     "universe_daily_table": daily.UNIVERSE_DAILY_TABLE_SQL,
     "campaign_pacing": delivery.CAMPAIGN_PACING_SQL,

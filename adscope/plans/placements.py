@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adscope.operators import placements as P
+from adscope.plans.campaigns import CAMPAIGN_IDS_FOR_REQUEST_SQL, campaign_parts
 from adscope.plans.common import prepare, write_table
 from adscope.sources.placement_files import load_placement_files, read_placement_lines
 from adscope.sources.tables import Sources
@@ -46,6 +47,20 @@ def placement_delivery_report(
     return write_table(report, "placement_delivery_report", base_dir, (path,), root)
 
 
+def placement_file_reconciliation(
+    spark: SparkSession, base_dir: str, path: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Job: the clients' placement files against real delivery.
+
+    Shows placements that ran but are in no file, placements in a file that
+    never ran, and placements of campaigns that the request did not order.
+    """
+    mapping, _ = placement_files(spark, base_dir, path, root)
+    src = Sources(spark, base_dir)
+    found = P.reconcile_placements(mapping, campaign_parts(src).campaign_ids(), src.ad_deliveries)
+    return write_table(found, "placement_file_reconciliation", base_dir, (path,), root)
+
+
 # Reference SQL (DuckDB dialect).  A record is ten fields, each plain or in quotes.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 _NAMES = (
@@ -92,3 +107,24 @@ SELECT p.request_id, p.line_item_name,
 FROM p LEFT JOIN imp USING (campaign_id, flight_id, creative_id)
 GROUP BY p.request_id, p.line_item_name
 """
+
+PLACEMENT_FILE_RECONCILIATION_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT request_id, campaign_id, flight_id, creative_id FROM ({PLACEMENT_FILES_LOAD_SQL})
+  WHERE request_id + campaign_id + flight_id + creative_id IS NOT NULL
+),
+pairs AS ({CAMPAIGN_IDS_FOR_REQUEST_SQL}),
+imp AS (
+  SELECT campaign_id, flight_id, creative_id, count(DISTINCT delivery_id) AS n
+  FROM ad_deliveries WHERE type = 1 AND dropped IS DISTINCT FROM TRUE GROUP BY ALL
+),
+placements AS (
+  SELECT * FROM m UNION SELECT request_id, campaign_id, flight_id, creative_id FROM pairs JOIN imp USING (campaign_id)
+)
+SELECT p.*, m.request_id IS NOT NULL AS mapped, pairs.request_id IS NOT NULL AS ordered, coalesce(n, 0) AS impressions
+FROM placements p
+LEFT JOIN m USING (request_id, campaign_id, flight_id, creative_id)
+LEFT JOIN pairs ON pairs.request_id = p.request_id AND pairs.campaign_id = p.campaign_id
+LEFT JOIN imp ON imp.campaign_id = p.campaign_id AND imp.flight_id IS NOT DISTINCT FROM p.flight_id
+  AND imp.creative_id IS NOT DISTINCT FROM p.creative_id
+"""

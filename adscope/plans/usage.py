@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adscope.operators import usage as U
 from adscope.plans.common import (
@@ -77,6 +78,28 @@ def device_viewing_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.device_viewing_time(src.app_sessions, current_identity_map(src))
 
 
+def app_category_audiences(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+    country: str = DEFAULT_COUNTRY, root: str | None = None,
+) -> DataFrame:
+    """Job: an audience for each app category, of the universe devices that view it.
+
+    The table has a folder for each category, so that a campaign's audience can
+    be read alone.  A rerun replaces the audiences.
+    """
+    prepare(spark)
+    src = Sources(spark, base_dir)
+    dedup = current_identity_map(src)
+    audiences = U.category_audiences(
+        src.app_sessions, src.app_catalog, dedup, build_universe_v1(src, start, end, country, dedup), start, end, country
+    )
+    written = write_table(
+        audiences, "app_category_audiences", base_dir, (start, end, country), root, partition_by=["app_category"]
+    )
+    # A folder's name cannot tell an empty category from none, and there are no rows without one.
+    return written.withColumn("app_category", F.coalesce("app_category", F.lit("")))
+
+
 # Reference SQL (DuckDB dialect) with the default parameters.
 APP_USAGE_REPORT_SQL = f"""
 WITH dedup AS ({DEDUP_IDENTITY_MAP_SQL}),
@@ -171,3 +194,17 @@ FROM (SELECT device_id, day, run, min(lo) AS lo, max(hi) AS hi FROM runs GROUP B
 JOIN (SELECT device_id, day, sum(hi - lo) AS summed FROM parts GROUP BY ALL) USING (device_id, day)
 GROUP BY device_id, day
 """
+
+APP_CATEGORY_AUDIENCES_SQL = f"""
+WITH dedup AS ({DEDUP_IDENTITY_MAP_SQL}),
+viewing AS (
+  SELECT DISTINCT m.device_id, c.app_id, c.app_category, s.start_ts, date_diff('minute', s.start_ts, s.end_ts) AS minutes
+  FROM app_sessions s JOIN app_catalog c USING (app_id) JOIN dedup m USING (hardware_token)
+  WHERE c.app_category IS NOT NULL AND m.device_id IN (SELECT device_id FROM ({DEVICE_UNIVERSE_V1_SQL}))
+    AND (s.country = 'US' OR s.partition_country = 'US') AND date_diff('second', s.start_ts, s.end_ts) > 60
+    AND s.partition_ts BETWEEN TIMESTAMP '2025-06-14 00:00:00' AND TIMESTAMP '2025-06-20 23:59:59'
+)
+SELECT app_category, device_id, count(*) AS sessions, CAST(sum(minutes) AS BIGINT) AS minutes,
+  sum(minutes) / sum(sum(minutes)) OVER (PARTITION BY device_id) AS share
+FROM viewing GROUP BY app_category, device_id
+"""
