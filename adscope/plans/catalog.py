@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adscope.plans import (
-    attribution, billing, campaigns, clients, daily, delivery, ingest, lift, monitoring, placements, propensity,
+    attribution, billing, campaigns, client_monitoring, clients, daily, delivery, ingest, lift, monitoring, placements, propensity,
     reach_summaries, restatements, universe, usage,
 )
 from adscope.streaming import jobs as streaming
@@ -62,6 +62,7 @@ def reports() -> dict[str, Job]:
         "app_usage_in_qualified_universe": lift.app_usage_in_qualified_universe,
         "universe_v2_size_by_request": lift.universe_v2_size_by_request,
         "client_report_batch": clients.client_report_batch,
+        "monitored_client_reports": client_monitoring.monitored_client_reports,
         "app_use_attribution": attribution.app_use_attribution,
         "conversion_paths": attribution.conversion_paths,
         "campaign_audience_export": attribution.campaign_audience_export,
