@@ -17,6 +17,9 @@ MIN_COVERAGE = 0.8
 # A notice shares a selected hash with its template if they have this many
 # words in a row in common: GRAM + WINDOW - 1.
 GRAM, WINDOW = 3, 3
+# Templates with fewer words than SHORT are found by any two words in a row, as
+# a single changed word may leave no more.
+SHORT = 12
 # Words that may be missing or added in a row between matches.
 BAND = 8
 
@@ -24,22 +27,22 @@ _WORD = re.compile(r"[^\W_]+")
 _NONE = np.iinfo(np.int64).max
 
 
-def winnow(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def winnow(ids: np.ndarray, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Selected hashes of a word sequence and the places where they start.
 
-    Every run of GRAM words is hashed, and of each WINDOW hashes in a row the
-    smallest is selected.  Runs with an unknown word (id zero) are in no
+    Every run of ``gram`` words is hashed, and of each ``window`` hashes in a row
+    the smallest is selected.  Runs with an unknown word (id zero) are in no
     template and are not selected.
     """
-    if len(ids) < GRAM:
+    if len(ids) < gram:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams = np.lib.stride_tricks.sliding_window_view(ids, GRAM)
+    grams = np.lib.stride_tricks.sliding_window_view(ids, gram)
     code = np.zeros(len(grams), np.uint64)
-    for k in range(GRAM):
+    for k in range(gram):
         code = (code ^ grams[:, k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         code ^= code >> np.uint64(29)
     hashes = np.where((grams == 0).any(axis=1), _NONE, (code >> np.uint64(1)).astype(np.int64))
-    window = min(WINDOW, len(hashes))
+    window = min(window, len(hashes))
     first = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1) + np.arange(len(hashes) - window + 1)
     places = np.unique(first)
     places = places[hashes[places] != _NONE]
@@ -52,13 +55,19 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, list[str]]):
         self.words: dict[str, int] = {}
         self.templates: list[tuple[str, np.ndarray]] = []
+        # Words in each template that tell licences and their versions apart:
+        # those of the licence's name, and all numbers.
+        self.telling: list[set[int]] = []
         postings: list[tuple[int, int, int]] = []
         for name, texts in templates.items():
             for text in texts:
                 ids = [self.words.setdefault(w, len(self.words) + 1) for w in _WORD.findall(text.lower())]
                 number = len(self.templates)
                 self.templates.append((name, np.array(ids)))
-                postings += [(int(h), number, int(at)) for h, at in zip(*winnow(np.array(ids)))]
+                named = set(_WORD.findall(name.lower()))
+                self.telling.append({self.words[w] for w in _WORD.findall(text.lower()) if w.isdigit() or w in named})
+                runs = (2, 1) if len(ids) < SHORT else (GRAM, WINDOW)
+                postings += [(int(h), number, int(at)) for h, at in zip(*winnow(np.array(ids), *runs))]
         self.hashes = np.array(sorted({p[0] for p in postings}), np.int64)
         self.postings: dict[int, list[tuple[int, int]]] = {}
         for h, number, at in postings:
@@ -69,7 +78,7 @@ class TemplateIndex:
 
         Starts at most BAND words apart are one candidate.
         """
-        hashes, places = winnow(ids)
+        hashes, places = (np.concatenate(both) for both in zip(winnow(ids), winnow(ids, 2, 1)))
         known = np.isin(hashes, self.hashes)
         starts = sorted({
             (number, int(place) - at)
@@ -114,6 +123,8 @@ def licence_spans(text: str, index: TemplateIndex, min_coverage: float) -> list[
     """Licence notices in a text: name, coverage, start and end in code points.
 
     Coverage is the share of the template's words that the text has in order.
+    The licence's name and all numbers, as far as the template has them, must
+    be there, so that no notice is taken for that of another licence or version.
     Where notices overlap, the one with more matched words stands.
     """
     lower = text.lower()
@@ -121,13 +132,13 @@ def licence_spans(text: str, index: TemplateIndex, min_coverage: float) -> list[
         lower = text
     ids = np.array([index.words.get(w, 0) for w in _WORD.findall(lower)], np.int64)
     known = ids > 0
-    if not (known[:-2] & known[1:-1] & known[2:]).any():
+    if not (known[:-1] & known[1:]).any():
         return []
     found = []
     for number, start in index.candidates(ids):
         name, template = index.templates[number]
         matched, first, last = align(template, ids, start)
-        if matched >= min_coverage * len(template):
+        if matched >= min_coverage * len(template) and index.telling[number] <= set(ids[first : last + 1].tolist()):
             found.append((matched, matched / len(template), name, first, last))
     if not found:
         return []
@@ -149,7 +160,7 @@ def find_licences(
     the words within a band decides.  Case and punctuation do not count.
 
     Returns one row per notice: ``(doc_id, licence, coverage, start, end)``.
-    Texts that are null, empty or without a notice give no row; repeated rows
+    Texts that are null, empty or without a notice give no row, nor does an empty table; repeated rows
     and null ids are kept, other columns are ignored.
     """
     index = TemplateIndex(templates or TEMPLATES)
