@@ -5,77 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adscope.llm.storage import stored
 from adscope.session import shared_dir
 
-# A node's edges are spread over this many join keys, so that a hub shared by
-# a large part of all edges is handled by as many tasks.
-_SALTS = 16
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(u, v)`` with the smallest node it reaches.
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) run as
-    joins and aggregations until no edge changes; there is no cap on the
-    number of rounds, which grows with the logarithm of the longest chain.
-    Each round's edges are checkpointed to the cluster's shared folder, so a
-    lost executor never costs more than one round.  Rows with a null end and
-    loops are ignored, repeated edges count once.  Returns ``(node,
-    component)`` for nodes that have an edge to another node.
+    Rows with a null end and loops are ignored, repeated edges count once.
+    Returns ``(node, component)`` for nodes that have an edge to another node.
+    """
+    grouped = component_groups(edges.filter(F.col("u") != F.col("v")))
+    names = grouped.groupBy("group").agg(F.min("node").alias("component"))
+    return grouped.join(names, "group").select("node", "component")
+
+
+def component_groups(edges: DataFrame) -> DataFrame:
+    """The nodes of ``edges(u, v)`` with a number that their component shares.
+
+    Nodes are contracted at random (Bögeholz, Brand and Todor, 2020): in each
+    round every node is merged into its smallest neighbour, and the merged
+    nodes get new random numbers.  A round leaves at most three quarters of
+    the nodes that still have an edge, as an average, so all rounds together
+    read and write a fixed multiple of the edges, however long a chain is.
+    There is no cap on the number of rounds.
+
+    Nodes are numbers throughout; their own values are read at the start and
+    joined once at the end.  Each round is kept in the cluster's shared
+    folder, so a lost executor never costs more than one round.  Rows with a
+    null end are ignored.  A node that has only a loop is a group of its own.
+    Returns ``(node, group)``.
     """
     shared_dir(edges.sparkSession)
-    e = (
-        edges.filter(F.col("u") != F.col("v"))
-        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .distinct()
-        .checkpoint()
-    )
-    state = _summary(e)
-    while state[0]:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        nxt_state = _summary(nxt)
-        done = nxt_state == state and nxt.exceptAll(e).isEmpty()
-        e, state = nxt, nxt_state
-        if done:
-            break
-    labels = e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return labels.unionByName(roots)
-
-
-def _summary(e: DataFrame) -> tuple:
-    """Number of edges and an order-free checksum, to notice a stable round."""
-    return tuple(e.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
-
-
-def _with_minimum(e: DataFrame, mins: DataFrame) -> DataFrame:
-    """Join each edge with its node's minimum, a hub's edges over many keys."""
-    salted = e.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(_SALTS)).cast("int"))
-    spread = mins.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(spread, ["u", "salt"])
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's minimum."""
-    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        _with_minimum(both, mins)
-        .filter(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .unionByName(mins.filter(F.col("m") < F.col("u")).select("u", F.col("m").alias("v")))
-        .distinct()
+    ends = edges.filter(F.col("u").isNotNull() & F.col("v").isNotNull()).select("u", "v")
+    nodes, seed = _numbered(ends, 0), 0
+    while not nodes.filter(F.col("node") != F.col("other")).isEmpty():
+        seed += 1
+        nodes = _numbered(ends, seed)
+    left = stored(_without_repeats(ends.select(_number("u", seed).alias("u"), _number("v", seed).alias("v"))), "edges")
+    rounds = []
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # Of one number, xxhash64 is a permutation: merged nodes stay different.
+        merged = stored(
+            both.groupBy("u").agg(F.xxhash64(F.least("u", F.min("v"))).alias("into")).withColumnRenamed("u", "id"), "merged"
+        )
+        rounds.append(merged)
+        left = stored(_without_repeats(
+            left.join(merged.toDF("u", "a"), "u").join(merged.toDF("v", "b"), "v").select(F.col("a").alias("u"), F.col("b").alias("v"))
+        ), "edges")
+    if not rounds:
+        return nodes.select("node", F.col("id").alias("group"))
+    groups = rounds.pop()
+    later = 1
+    for merged in reversed(rounds):
+        following = groups.toDF("into", "last")
+        groups = merged.join(following, "into", "left").select(
+            "id", F.coalesce("last", _renumbered("into", later)).alias("into")
+        )
+        later += 1
+    return stored(
+        nodes.join(groups, "id", "left").select("node", F.coalesce("into", _renumbered("id", later)).alias("group")), "groups"
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
-    return (
-        _with_minimum(e, mins)
-        .filter(F.col("v") != F.col("m"))
-        .select("v", "m")
-        .toDF("u", "v")
-        .unionByName(mins.select("u", F.col("m").alias("v")))
-        .distinct()
+def _number(node: str, seed: int) -> F.Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _renumbered(number: str, times: int) -> F.Column:
+    """What a node that is merged no more is called after some further rounds."""
+    column = F.col(number)
+    for _ in range(times):
+        column = F.xxhash64(column)
+    return column
+
+
+def _numbered(ends: DataFrame, seed: int) -> DataFrame:
+    """Each node once with its number; ``other`` differs if two nodes got the same one."""
+    node = ends.select(F.explode(F.array("u", "v")).alias("node"))
+    return stored(
+        node.groupBy(_number("node", seed).alias("id")).agg(F.min("node").alias("node"), F.max("node").alias("other")), "nodes"
     )
+
+
+def _without_repeats(edges: DataFrame) -> DataFrame:
+    """Each edge between different nodes once, whatever its direction."""
+    return edges.filter(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from adscope.operators import delivery as D
+from adscope.operators import components, delivery as D
 from adscope.operators.components import connected_components
 from adscope.plans import daily, universe
 from adscope.sources.schemas import TABLES
@@ -29,6 +29,19 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "u long, v long")).count() == 0
 
 
+def test_all_rounds_of_components_keep_a_fixed_multiple_of_the_edges(spark, monkeypatch):
+    kept, stored = [], components.stored
+
+    def counted(df, name):
+        kept.append((out := stored(df, name)).count())
+        return out
+
+    monkeypatch.setattr(components, "stored", counted)
+    edges = spark.range(2000).selectExpr("concat('n', id) AS u", "concat('n', id + 1) AS v")
+    assert {r.component for r in connected_components(edges).collect()} == {"n0"}
+    assert sum(kept) < 12 * 2000
+
+
 def test_cost_is_rounded_once(spark):
     at = dt.datetime(2025, 6, 1)
     delivery = {f.name: None for f in TABLES["ad_deliveries"].fields} | {
