@@ -10,6 +10,7 @@ import pytest
 
 from adscope.operators.placements import placement_delivery
 from adscope.plans import placements
+from adscope.sources.placement import load_placement_mapping
 from adscope.sources.placement_files import load_placement_files
 from adscope.sources.schemas import AD_DELIVERIES, PLACEMENT_MAPPING
 from tests.conftest import assert_same_rows, spark_rows
@@ -76,3 +77,33 @@ def test_line_items_count_each_delivery_once(spark):
         "a": (2, 4, 2, d[0], d[2]), "b": (1, 2, 2, d[0], d[2]), None: (1, 2, 1, d[0], d[1]),
         "c": (1, 0, 0, None, None), "d": (0, 0, 0, None, None),
     }
+
+
+NAMES = {
+    "quotes in quotes": ['Spring, ""big"" sale', "Summer", ""],
+    "stray quotes": ["Spring", "Summer", ""],
+    "line break": ["Spring\nsale", "Summer", 'a\n\nb""c'],
+}
+
+
+@pytest.mark.parametrize("kind", NAMES)
+def test_large_placement_file_is_shared_by_tasks(spark, tmp_path, kind):
+    names = NAMES[kind]
+    stray = '55" screen' if kind == "stray quotes" else "screen"
+    path = tmp_path / "placements.csv"
+    with open(path, "w") as f:
+        f.write("request,line item,start,end,campaign,id,flight,id,creative,id\n")
+        for i in range(3000):
+            f.write(f'{i},{stray},2025-06-01 00:00:00,2025-06-30 00:00:00,"{names[i % 3]}",7,flight,8,creative,9\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        loaded = load_placement_mapping(spark, str(path))
+        parts = loaded.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    rows = loaded.orderBy("request_id").collect()
+    assert [r.request_id for r in rows] == list(range(3000))
+    assert {r.line_item_name for r in rows} == {stray}
+    assert [r.campaign_name for r in rows[:2]] == [n.replace('""', '"') for n in names[:2]]
+    assert parts > 1 or kind == "line break"
