@@ -5,8 +5,9 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from adscope.operators import components, delivery as D
+from adscope.operators import components, delivery as D, qualifier as Q
 from adscope.operators.components import connected_components
 from adscope.plans import daily, universe
 from adscope.sources.schemas import TABLES
@@ -42,6 +43,28 @@ def test_all_rounds_of_components_keep_a_fixed_multiple_of_the_edges(spark, monk
     assert sum(kept) < 12 * 2000
 
 
+def test_tasks_repeat_few_devices_for_their_requests(spark):
+    early, late = dt.datetime(2025, 5, 15), dt.datetime(2025, 6, 14)
+    # Device 0 has no id; odd ones were last seen before the later start.
+    devices = spark.range(100_000, numPartitions=1).selectExpr(
+        "if(id = 0, null, md5(string(id))) AS device_id",
+        "if(id % 2 = 0, timestamp_ntz'2025-06-20', timestamp_ntz'2025-06-01') AS last_seen",
+    )
+    requests = spark.createDataFrame(
+        [(r, early if r < 3 else late) for r in range(5)], "request_id long, effective_start timestamp_ntz"
+    )
+    rows = Q.per_request(devices, requests, [early, late]).withColumn("task", F.spark_partition_id()).cache()
+    per_task = rows.groupBy("task").agg(F.count_distinct("device_id").alias("n"))
+    # Parquet refers to repeated values only while the different ones fit 1 MB: 29,000 such ids.
+    assert per_task.agg(F.max("n")).first()[0] < 29_000
+    found = rows.groupBy("request_id").agg(
+        F.count("*"), F.count_distinct("device_id"), F.count_if(F.col("device_id").isNull())
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (r, n, n - 1, 1) for r, n in enumerate([100_000] * 3 + [50_000] * 2)
+    ]
+
+
 def test_cost_is_rounded_once(spark):
     at = dt.datetime(2025, 6, 1)
     delivery = {f.name: None for f in TABLES["ad_deliveries"].fields} | {
